@@ -1,0 +1,79 @@
+"""Streaming daily dedup whose seen-device state expires after inactivity.
+
+State is one small entry per (dt, mid): the device was seen that day. Each
+record of the key refreshes a processing-time timeout; after ``idle`` (24
+hours) without a record of that device-day the entry is dropped, so state
+stays bounded by the device-days active within the last day. A device that
+comes back after its entry expired is emitted again, as a new visit.
+
+The expiry clock is per device-day rather than per whole day: it bounds
+state without gathering a day's devices into one group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from daypulse.operators import parsing
+from daypulse.plans.dau import TOPIC_KEYS
+
+OUTPUT_SCHEMA = ("doc_id string, mid string, uid string, ar string, ch string, vc string, "
+                 "dt string, hr string, ts bigint")
+STATE_SCHEMA = "seen boolean"
+_ORDER = ["ts", "partition", "offset"]
+
+
+def _first_unseen(idle_ms: int):
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        first = None
+        for chunk in batches:
+            if chunk.empty:
+                continue
+            best = chunk.sort_values(_ORDER, kind="stable").head(1)
+            if first is None or tuple(best[_ORDER].iloc[0]) < tuple(first[_ORDER].iloc[0]):
+                first = best
+        if first is None:
+            return
+        was_seen = state.exists
+        state.update((True,))
+        state.setTimeoutDuration(idle_ms)
+        if not was_seen:
+            out = first.assign(doc_id=first["dt"] + "_" + first["mid"])
+            yield out[["doc_id", "mid", "uid", "ar", "ch", "vc", "dt", "hr", "ts"]]
+    return step
+
+
+def expiring_dedup(records: DataFrame, idle_ms: int = 24 * 3600 * 1000) -> DataFrame:
+    rows = parsing.device_days(records, TOPIC_KEYS)
+    return rows.groupBy("dt", "mid").applyInPandasWithState(
+        _first_unseen(idle_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout)
+
+
+def start_expiry_stream(records: DataFrame, out_dir: str, checkpoint_dir: str,
+                        trigger: str = "5 seconds", idle_ms: int = 24 * 3600 * 1000) -> StreamingQuery:
+    """Start the job; ``"available_now"`` processes what is there and stops.
+
+    Pending timeouts make Spark schedule batches without data to expire
+    state; a catch-up run turns those off (the setting is captured when the
+    query starts), so it stops once the input is consumed.
+    """
+    writer = (expiring_dedup(records, idle_ms).writeStream.format("parquet").partitionBy("dt")
+              .outputMode("append").option("checkpointLocation", checkpoint_dir))
+    if trigger != "available_now":
+        return writer.trigger(processingTime=trigger).start(f"{out_dir}/dau")
+    spark = records.sparkSession
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return writer.trigger(availableNow=True).start(f"{out_dir}/dau")
+    finally:
+        spark.conf.set(key, before)
