@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from daypulse.functions import timecols
 
 METRIC_ID, METRIC_NAME = "dau", "new_dau"
-_EMPTY_HOURS = F.create_map().cast("map<string,bigint>")
+
+
+def _empty_hours():
+    return F.create_map().cast("map<string,bigint>")
 
 
 def dated_requests(requests: DataFrame, kind: str | None = None) -> DataFrame:
@@ -80,6 +83,6 @@ def hour_documents(requests: DataFrame, hourly: DataFrame) -> DataFrame:
     t, y = maps.alias("t"), maps.alias("y")
     joined = (valid.join(t, F.col("date") == F.col("t.dt"), "left")
                    .join(y, F.col("prev_date") == F.col("y.dt"), "left"))
-    doc = F.struct(F.coalesce(F.col("t.hours"), _EMPTY_HOURS).alias("today"),
-                   F.coalesce(F.col("y.hours"), _EMPTY_HOURS).alias("yesterday"))
+    doc = F.struct(F.coalesce(F.col("t.hours"), _empty_hours()).alias("today"),
+                   F.coalesce(F.col("y.hours"), _empty_hours()).alias("yesterday"))
     return joined.select("request_id", "date", F.to_json(doc).alias("json"))

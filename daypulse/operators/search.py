@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from daypulse.functions import text as textfn
 
-SCORE_ORDER = [F.desc_nulls_last("doubanScore"), F.asc("id")]
+
+
+def score_order() -> list[Column]:
+    """Score descending with missing scores last, then id ascending."""
+    return [F.desc_nulls_last("doubanScore"), F.asc("id")]
 
 
 def name_matches(query: list[str]) -> Column:
@@ -54,8 +58,8 @@ def page(hits: DataFrame, skip: int = 0, size: int = 20) -> DataFrame:
     """
     if size <= 0:
         return hits.limit(0).withColumn("pos", F.lit(0).cast("bigint"))
-    top = hits.orderBy(*SCORE_ORDER).offset(skip).limit(size)
-    w = Window.orderBy(*SCORE_ORDER)
+    top = hits.orderBy(*score_order()).offset(skip).limit(size)
+    w = Window.orderBy(*score_order())
     return top.withColumn("pos", (F.row_number().over(w) + skip).cast("bigint"))
 
 
@@ -90,7 +94,7 @@ def request_pages(requests: DataFrame, docs: DataFrame, max_rank: int) -> DataFr
     ``max_rank`` rows per task.
     """
     pairs = request_pairs(requests, docs)
-    w = Window.partitionBy("request_id").orderBy(*SCORE_ORDER)
+    w = Window.partitionBy("request_id").orderBy(*score_order())
     ranked = pairs.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= max_rank)
     kept = ranked.where((F.col("pos") > F.col("skip")) & (F.col("pos") <= F.col("skip") + F.col("size")))
     return kept.select("request_id", F.col("pos").cast("int").alias("pos"), "id", "name", "doubanScore",

@@ -39,7 +39,7 @@ def field_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents by score descending, missing scores last, ties by id."""
     docs = _docs(spark, tables_dir).select("id", "doubanScore")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked = positions.with_positions(docs, search.SCORE_ORDER, partitions)
+    ranked = positions.with_positions(docs, search.score_order(), partitions)
     return ranked.select("pos", "id", "doubanScore")
 
 

@@ -38,6 +38,9 @@ class DauStreamWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        done = f"{self.metrics}/batch_id={batch_id}"
+        if upsert.path_exists(spark, done):
+            return  # every write of this batch finished before; metrics come last
         checked = parsing.with_reject_reason(batch)
         slim = checked.select(*TOPIC_KEYS, "reason",
                               F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
@@ -56,26 +59,26 @@ class DauStreamWriter:
             # Fixed before the append, so later reads of `new` never see it.
             new = new.checkpoint(eager=True)
             new.write.mode("append").partitionBy("dt").parquet(self.table)
-            self._update_hourly(spark, new, days)
+            self._update_hourly(spark, days)
             records, valid = slim.agg(F.count("*"), F.count(F.when(F.col("reason").isNull(), 1))).first()
             metrics = spark.createDataFrame([(records, valid, firsts.count(), new.count())], METRICS_SCHEMA)
-            metrics.write.mode("overwrite").parquet(f"{self.metrics}/batch_id={batch_id}")
+            metrics.write.mode("overwrite").parquet(done)
             firsts.unpersist()
         finally:
             slim.unpersist()
 
-    def _update_hourly(self, spark: SparkSession, new: DataFrame, days: list[str]) -> None:
-        """Add the batch's new first visits to the per (dt, hr) counts.
+    def _update_hourly(self, spark: SparkSession, days: list[str]) -> None:
+        """Refresh the per (dt, hr) first-visit counts of the touched days.
 
-        The counts table is dt-partitioned; only the touched days are
-        rewritten, from the sum of stored and new counts.
+        Counted from the stored table itself (only those dt partitions, only
+        the dt and hr columns), so the counts are exact even when a replayed
+        batch finds its rows already appended.
         """
-        delta = new.groupBy("dt", "hr").agg(F.count("*").alias("devices"))
-        if upsert.path_exists(spark, self.hourly):
-            stored = spark.read.schema(HOURLY_SCHEMA).parquet(self.hourly).where(F.col("dt").isin(days))
-            delta = (stored.unionByName(delta).groupBy("dt", "hr")
-                           .agg(F.sum("devices").cast("bigint").alias("devices")))
-        upsert.replace_partitions(spark, delta.select("dt", "hr", "devices"), self.hourly, "dt", ["dt", "hr"],
+        if not days:
+            return
+        stored = spark.read.schema(schemas.DAU_ROW).parquet(self.table).where(F.col("dt").isin(days))
+        counts = stored.groupBy("dt", "hr").agg(F.count("*").alias("devices"))
+        upsert.replace_partitions(spark, counts, self.hourly, "dt", ["dt", "hr"],
                                   spark.createDataFrame([], HOURLY_SCHEMA).schema)
 
 

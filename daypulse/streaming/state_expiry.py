@@ -1,6 +1,6 @@
 """Streaming daily dedup whose seen-device state expires after inactivity.
 
-State is one small entry per (dt, mid): the device was seen that day. Each
+State is one small entry per (dt, mid): when the device was last seen. Each
 record of the key refreshes a processing-time timeout; after ``idle`` (24
 hours) without a record of that device-day the entry is dropped, so state
 stays bounded by the device-days active within the last day. A device that
@@ -24,7 +24,7 @@ from daypulse.plans.dau import TOPIC_KEYS
 
 OUTPUT_SCHEMA = ("doc_id string, mid string, uid string, ar string, ch string, vc string, "
                  "dt string, hr string, ts bigint")
-STATE_SCHEMA = "seen boolean"
+STATE_SCHEMA = "last_seen_ms bigint"
 _ORDER = ["ts", "partition", "offset"]
 
 
@@ -42,8 +42,11 @@ def _first_unseen(idle_ms: int):
                 first = best
         if first is None:
             return
-        was_seen = state.exists
-        state.update((True,))
+        now = state.getCurrentProcessingTimeMs()
+        # A key idle past the limit counts as expired even if no batch ran
+        # in between to fire its timeout.
+        was_seen = state.exists and now - state.get[0] <= idle_ms
+        state.update((now,))
         state.setTimeoutDuration(idle_ms)
         if not was_seen:
             out = first.assign(doc_id=first["dt"] + "_" + first["mid"])
