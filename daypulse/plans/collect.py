@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daypulse.functions import jsonlog
 from daypulse.operators import routing
 from daypulse.session import run_dir
-from daypulse.sources.tables import read_table
+from daypulse.sources.tables import read_table, spread
 
 
 def raw_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ FROM log_lines GROUP BY 1
 
 def route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines per arrival day by route: start-up, event or rejected."""
-    return routing.route_counts(read_table(spark, tables_dir, "log_lines"))
+    return routing.route_counts(spread(read_table(spark, tables_dir, "log_lines")))
 
 
 # A line is a JSON object when DuckDB parses it as one; j is null otherwise.
@@ -69,7 +69,7 @@ def log_collect(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     out = out_dir or run_dir(spark, "log-collect")
     lines = read_table(spark, tables_dir, "log_lines")
     routing.archive_new_lines(spark, lines, f"{out}/archive")
-    routing.write_routes(lines, f"{out}/routes")
+    routing.write_routes(spread(lines), f"{out}/routes")
     return routing.read_routes(spark, f"{out}/routes").select("line_id", "ingest_dt", "route")
 
 

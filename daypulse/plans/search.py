@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypulse.operators import positions, search
-from daypulse.sources.tables import read_table
+from daypulse.sources.tables import read_table, spread
 
 DEFAULT_TEXT, DEFAULT_TERM = "red", "lin mo"
 
@@ -69,7 +69,7 @@ def search_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def doc_text_search(spark: SparkSession, tables_dir: str, text: str = "the") -> DataFrame:
     """Documents containing a query token, with the token occurrence count."""
-    return search.token_occurrences(read_table(spark, tables_dir, "documents"), text)
+    return search.token_occurrences(spread(read_table(spark, tables_dir, "documents")), text)
 
 
 # ---- DuckDB statements of the same results, used as tests ----

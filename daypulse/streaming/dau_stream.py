@@ -22,8 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 from daypulse import schemas
 from daypulse.operators import dedup, parsing, upsert
 from daypulse.plans.dau import TOPIC_KEYS, TOPIC_ORDER
+from daypulse.sources.tables import spread
 
 HOURLY_SCHEMA = "dt string, hr string, devices bigint"
+HOURLY_STORE_SCHEMA = "dt string, hr string, devices bigint, batch_id bigint"
 METRICS_SCHEMA = "records bigint, valid bigint, kept bigint, written bigint"
 
 
@@ -41,7 +43,7 @@ class DauStreamWriter:
         done = f"{self.metrics}/batch_id={batch_id}"
         if upsert.path_exists(spark, done):
             return  # every write of this batch finished before; metrics come last
-        checked = parsing.with_reject_reason(batch)
+        checked = parsing.with_reject_reason(spread(batch))
         slim = checked.select(*TOPIC_KEYS, "reason",
                               F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
                               *parsing.device_columns()).persist(StorageLevel.MEMORY_AND_DISK)
@@ -58,8 +60,8 @@ class DauStreamWriter:
                 new = firsts
             # Fixed before the append, so later reads of `new` never see it.
             new = new.checkpoint(eager=True)
+            self._update_hourly(spark, new, batch_id)
             new.write.mode("append").partitionBy("dt").parquet(self.table)
-            self._update_hourly(spark, days)
             records, valid = slim.agg(F.count("*"), F.count(F.when(F.col("reason").isNull(), 1))).first()
             metrics = spark.createDataFrame([(records, valid, firsts.count(), new.count())], METRICS_SCHEMA)
             metrics.write.mode("overwrite").parquet(done)
@@ -67,19 +69,35 @@ class DauStreamWriter:
         finally:
             slim.unpersist()
 
-    def _update_hourly(self, spark: SparkSession, days: list[str]) -> None:
-        """Refresh the per (dt, hr) first-visit counts of the touched days.
+    def _update_hourly(self, spark: SparkSession, new: DataFrame, batch_id: int) -> None:
+        """Add the batch's new first visits to the per (dt, hr) counts.
 
-        Counted from the stored table itself (only those dt partitions, only
-        the dt and hr columns), so the counts are exact even when a replayed
-        batch finds its rows already appended.
+        Only the touched days' count rows (at most 24 per day) are read. Each
+        day's rows carry the last batch applied to it, and the update runs
+        before the append: a replayed batch skips the days it already
+        counted, while its new rows are the same ones the first attempt saw.
         """
+        delta = new.groupBy("dt", "hr").agg(F.count("*").alias("devices"))
+        days = dedup.batch_days(delta)
         if not days:
             return
-        stored = spark.read.schema(schemas.DAU_ROW).parquet(self.table).where(F.col("dt").isin(days))
-        counts = stored.groupBy("dt", "hr").agg(F.count("*").alias("devices"))
-        upsert.replace_partitions(spark, counts, self.hourly, "dt", ["dt", "hr"],
-                                  spark.createDataFrame([], HOURLY_SCHEMA).schema)
+        stored = None
+        if upsert.path_exists(spark, self.hourly):
+            stored = spark.read.schema(HOURLY_STORE_SCHEMA).parquet(self.hourly).where(F.col("dt").isin(days))
+            done = [r["dt"] for r in stored.groupBy("dt").agg(F.max("batch_id").alias("b"))
+                    .where(F.col("b") >= batch_id).collect()]
+            if done:
+                delta = delta.where(~F.col("dt").isin(done))
+                stored = stored.where(~F.col("dt").isin(done))
+            stored = stored.select("dt", "hr", "devices")
+        summed = delta if stored is None else stored.unionByName(delta)
+        merged = (summed.groupBy("dt", "hr").agg(F.sum("devices").cast("bigint").alias("devices"))
+                        .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        upsert.replace_partitions(spark, merged, self.hourly, "dt", ["dt", "hr"], _hourly_store_schema(spark))
+
+
+def _hourly_store_schema(spark: SparkSession):
+    return spark.createDataFrame([], HOURLY_STORE_SCHEMA).schema
 
 
 def start_dau_stream(records: DataFrame, out_dir: str, checkpoint_dir: str,
