@@ -30,11 +30,11 @@ def is_json_object(value: Column) -> Column:
     return F.json_object_keys(value).isNotNull()
 
 
-def route(value: Column, parsed_start: Column) -> Column:
+def route(is_object: Column, parsed_start: Column) -> Column:
     """Collector route of a raw line: start-up when ``start`` is present and
     is neither JSON null nor the empty string, otherwise event; lines that
-    are not JSON objects are rejected."""
-    return (F.when(~is_json_object(value), F.lit(REJECTED))
+    are not JSON objects (``is_object`` false) are rejected."""
+    return (F.when(~is_object, F.lit(REJECTED))
             .when(parsed_start.isNotNull() & (parsed_start != F.lit("")), F.lit(START))
             .otherwise(F.lit(EVENT)))
 
@@ -60,14 +60,14 @@ def parse_start_log(value: Column) -> Column:
     return F.from_json(value, schemas.START_LOG_JSON)
 
 
-def reject_reason(value: Column, parsed: Column) -> Column:
+def reject_reason(is_object: Column, parsed: Column) -> Column:
     """First failing check of a start-up log, or null when it is valid.
 
     Only what a device day needs is checked: an object ``common`` with a
     non-null ``mid`` and an integer ``ts``. Other fields never reject.
     """
     ts_text = parsed["ts"]
-    return (F.when(~is_json_object(value), F.lit(MALFORMED))
+    return (F.when(~is_object, F.lit(MALFORMED))
             .when(parsed["common"].isNull(), F.lit(NO_COMMON))
             .when(parsed["common"]["mid"].isNull(), F.lit(NO_MID))
             .when(ts_text.isNull(), F.lit(NO_TS))

@@ -9,6 +9,19 @@ from daypulse import schemas
 from daypulse.functions import jsonlog, timecols
 
 _P = "_log"
+_OBJ = "_is_object"
+
+
+def with_parsed(logs: DataFrame, value_col: str = "value", schema=schemas.START_LOG_JSON) -> DataFrame:
+    """Add ``_is_object`` and the parsed log ``_log``, each computed once.
+
+    Both come out of a one-element ``inline``: filters on them stay above
+    it, so Catalyst cannot push a filter below the parse and copy the JSON
+    parse into the filter condition once per reference.
+    """
+    value = F.col(value_col)
+    parsed = F.struct(jsonlog.is_json_object(value).alias(_OBJ), F.from_json(value, schema).alias(_P))
+    return logs.select("*", F.inline(F.array(parsed)))
 
 
 def with_reject_reason(logs: DataFrame, value_col: str = "value",
@@ -17,9 +30,8 @@ def with_reject_reason(logs: DataFrame, value_col: str = "value",
 
     One JSON parse per row; the same parsed struct feeds every later column.
     """
-    value = F.col(value_col)
-    return (logs.withColumn(_P, F.from_json(value, schema))
-                .withColumn("reason", jsonlog.reject_reason(value, F.col(_P))))
+    parsed = with_parsed(logs, value_col, schema)
+    return parsed.withColumn("reason", jsonlog.reject_reason(F.col(_OBJ), F.col(_P)))
 
 
 def _device_columns(zone: str = "UTC") -> list[Column]:

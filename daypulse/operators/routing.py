@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from daypulse import schemas
 from daypulse.functions import jsonlog, timecols
-from daypulse.operators.parsing import _P, device_columns
+from daypulse.operators.parsing import _OBJ, _P, device_columns, with_parsed
 
 ARCHIVE_COLUMNS = ["line_id", "received_at", "value", "ingest_dt"]
 
@@ -29,10 +29,9 @@ def routed(lines: DataFrame) -> DataFrame:
     ``reason`` is set only for start-up lines that cannot become a device
     day; event and rejected lines carry null.
     """
-    value = F.col("value")
-    parsed = lines.withColumn(_P, F.from_json(value, schemas.ROUTE_JSON))
-    with_route = parsed.withColumn("route", jsonlog.route(value, F.col(_P)["start"]))
-    reason = F.when(F.col("route") == jsonlog.START, jsonlog.reject_reason(value, F.col(_P)))
+    parsed = with_parsed(lines, "value", schemas.ROUTE_JSON)
+    with_route = parsed.withColumn("route", jsonlog.route(F.col(_OBJ), F.col(_P)["start"]))
+    reason = F.when(F.col("route") == jsonlog.START, jsonlog.reject_reason(F.col(_OBJ), F.col(_P)))
     return with_route.withColumn("reason", reason)
 
 
