@@ -11,6 +11,7 @@ from __future__ import annotations
 import contextlib
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +61,16 @@ def replace_partitions(spark: SparkSession, new_rows: DataFrame, store_dir: str,
     staging table (cutting the lineage to the store being overwritten), then
     moved in by Spark's dynamic partition overwrite.
     """
-    if new_rows.isEmpty():
-        return
+    new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not new_rows.isEmpty():
+            _merge_into(spark, new_rows, store_dir, partition_col, key, schema)
+    finally:
+        new_rows.unpersist()
+
+
+def _merge_into(spark: SparkSession, new_rows: DataFrame, store_dir: str,
+                partition_col: str, key: list[str], schema) -> None:
     columns = [f.name for f in schema.fields]
     with writer_lock(spark, store_dir):
         merged = new_rows.select(*columns)

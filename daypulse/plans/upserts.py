@@ -32,9 +32,15 @@ def with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
 
 def merge_changes(spark: SparkSession, changes: DataFrame, store_dir: str, buckets: int = 64) -> None:
     """Merge a set of change batches into the store at ``store_dir``."""
-    if changes.isEmpty():
-        return
-    latest = with_bucket(upsert.last_per_key(changes, ["id"], VERSION, VALUES), buckets)
+    latest = with_bucket(upsert.last_per_key(changes, ["id"], VERSION, VALUES), buckets).persist()
+    try:
+        if not latest.isEmpty():
+            _merge_latest(spark, latest, store_dir, buckets)
+    finally:
+        latest.unpersist()
+
+
+def _merge_latest(spark: SparkSession, latest: DataFrame, store_dir: str, buckets: int) -> None:
     if upsert.path_exists(spark, store_dir):
         touched = [r[0] for r in latest.select("bucket").distinct().collect()]
         stored = spark.read.schema(STORE_SCHEMA).parquet(store_dir).where(F.col("bucket").isin(touched))

@@ -24,8 +24,6 @@ from daypulse.operators import dedup, parsing, upsert
 from daypulse.plans.dau import TOPIC_KEYS, TOPIC_ORDER
 from daypulse.sources.tables import spread
 
-HOURLY_SCHEMA = "dt string, hr string, devices bigint"
-HOURLY_STORE_SCHEMA = "dt string, hr string, devices bigint, batch_id bigint"
 METRICS_SCHEMA = "records bigint, valid bigint, kept bigint, written bigint"
 
 
@@ -35,7 +33,6 @@ class DauStreamWriter:
     def __init__(self, out_dir: str):
         self.table = f"{out_dir}/dau"
         self.rejects = f"{out_dir}/rejects"
-        self.hourly = f"{out_dir}/hourly"
         self.metrics = f"{out_dir}/metrics"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +57,6 @@ class DauStreamWriter:
                 new = firsts
             # Fixed before the append, so later reads of `new` never see it.
             new = new.checkpoint(eager=True)
-            self._update_hourly(spark, new, batch_id)
             new.write.mode("append").partitionBy("dt").parquet(self.table)
             records, valid = slim.agg(F.count("*"), F.count(F.when(F.col("reason").isNull(), 1))).first()
             metrics = spark.createDataFrame([(records, valid, firsts.count(), new.count())], METRICS_SCHEMA)
@@ -69,36 +65,6 @@ class DauStreamWriter:
         finally:
             slim.unpersist()
 
-    def _update_hourly(self, spark: SparkSession, new: DataFrame, batch_id: int) -> None:
-        """Add the batch's new first visits to the per (dt, hr) counts.
-
-        Only the touched days' count rows (at most 24 per day) are read. Each
-        day's rows carry the last batch applied to it, and the update runs
-        before the append: a replayed batch skips the days it already
-        counted, while its new rows are the same ones the first attempt saw.
-        """
-        delta = new.groupBy("dt", "hr").agg(F.count("*").alias("devices"))
-        days = dedup.batch_days(delta)
-        if not days:
-            return
-        stored = None
-        if upsert.path_exists(spark, self.hourly):
-            stored = spark.read.schema(HOURLY_STORE_SCHEMA).parquet(self.hourly).where(F.col("dt").isin(days))
-            done = [r["dt"] for r in stored.groupBy("dt").agg(F.max("batch_id").alias("b"))
-                    .where(F.col("b") >= batch_id).collect()]
-            if done:
-                delta = delta.where(~F.col("dt").isin(done))
-                stored = stored.where(~F.col("dt").isin(done))
-            stored = stored.select("dt", "hr", "devices")
-        summed = delta if stored is None else stored.unionByName(delta)
-        merged = (summed.groupBy("dt", "hr").agg(F.sum("devices").cast("bigint").alias("devices"))
-                        .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        upsert.replace_partitions(spark, merged, self.hourly, "dt", ["dt", "hr"], _hourly_store_schema(spark))
-
-
-def _hourly_store_schema(spark: SparkSession):
-    return spark.createDataFrame([], HOURLY_STORE_SCHEMA).schema
-
 
 def start_dau_stream(records: DataFrame, out_dir: str, checkpoint_dir: str,
                      trigger: str = "5 seconds") -> StreamingQuery:
@@ -116,16 +82,9 @@ def read_dau(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(schemas.DAU_ROW).parquet(f"{out_dir}/dau").select(*schemas.DAU_FIELDS)
 
 
-def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(HOURLY_SCHEMA).parquet(f"{out_dir}/hourly").select("dt", "hr", "devices")
-
-
 def read_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(METRICS_SCHEMA + ", batch_id bigint") \
         .parquet(f"{out_dir}/metrics").select("batch_id", "records", "valid", "kept", "written")
 
 
-def hourly_from_table(table: DataFrame) -> DataFrame:
-    """The hourly counts recomputed from the stored table (for checks)."""
-    return table.groupBy("dt", "hr").agg(F.count("*").alias("devices"))
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from daypulse import schemas
 from daypulse.plans import dau
 from daypulse.sources import streams
-from daypulse.streaming import collect_stream, dau_stream, state_expiry, upsert_stream, watermark_dedup
+from daypulse.streaming import collect_stream, dau_stream, hourly_stream, state_expiry, upsert_stream, watermark_dedup
 from daypulse.plans import upserts
 
 # (mid, April 2020 day, time) per batch; one file and one restart per batch.
@@ -65,9 +65,11 @@ def test_stream_never_drops_late_rows_across_restarts(spark, tmp_dir):
     assert len(keys) == len(set(keys))
     first_a = [r for r in rows if (r["dt"], r["mid"]) == ("2020-04-01", "a")][0]
     assert first_a["hr"] == "10" and first_a["doc_id"] == "2020-04-01_a"
-    hourly = {(r["dt"], r["hr"]): r["devices"] for r in dau_stream.read_hourly(spark, out).collect()}
+    hourly_stream.start_hourly_stream(spark, f"{out}/dau", f"{out}/hourly", f"{out}/_ck_hourly",
+                                      "available_now").awaitTermination()
+    hourly = {(r["dt"], r["hr"]): r["devices"] for r in hourly_stream.read_hourly(spark, f"{out}/hourly").collect()}
     recomputed = {(r["dt"], r["hr"]): r["devices"]
-                  for r in dau_stream.hourly_from_table(dau_stream.read_dau(spark, out)).collect()}
+                  for r in dau_stream.read_dau(spark, out).groupBy("dt", "hr").count().withColumnRenamed("count", "devices").collect()}
     assert hourly == recomputed
     metrics = sorted(dau_stream.read_metrics(spark, out).collect())
     assert [m["records"] for m in metrics] == [len(b) for b in BATCHES]
@@ -153,3 +155,20 @@ def test_upsert_stream_replay_leaves_store_unchanged(spark, data_root, tmp_dir):
     got = sorted(upserts.read_store(spark, store).collect())
     want = sorted(upserts.keyed_upsert(spark, f"{data_root}/sf0.001", f"{tmp_dir}/batch").collect())
     assert got == want
+
+
+def test_hourly_counts_follow_the_table_across_batches(spark, tmp_dir):
+    out = f"{tmp_dir}/out"
+    landing = f"{tmp_dir}/landing"
+    os.makedirs(landing)
+    offset = 0
+    for i, rows in enumerate(BATCHES):
+        _land(landing, i, rows, offset)
+        offset += len(rows)
+        records = streams.topic_file_stream(spark, landing, max_files_per_trigger=1)
+        dau_stream.start_dau_stream(records, out, f"{out}/_ck", "available_now").awaitTermination()
+        hourly_stream.start_hourly_stream(spark, f"{out}/dau", f"{out}/hourly", f"{out}/_ck_hourly",
+                                          "available_now").awaitTermination()
+    got = {(r["dt"], r["hr"]): r["devices"] for r in hourly_stream.read_hourly(spark, f"{out}/hourly").collect()}
+    assert sum(got.values()) == 7
+    assert got[("2020-04-01", "10")] == 1 and got[("2020-04-02", "00")] == 1
