@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from daypulse import schemas
 from daypulse.operators import offsets
+from daypulse.plans import dau
 from daypulse.session import run_dir
 from daypulse.sources.tables import read_table
 
@@ -48,18 +50,25 @@ FROM unread GROUP BY topic, partition
 
 def position_commit(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
                     group: str = DEFAULT_GROUP, out_dir: str | None = None) -> DataFrame:
-    """Save ``group``'s positions after reading its unread records.
+    """Consume ``group``'s unread records as one batch, then save its positions.
 
-    The new table is written to a fresh folder and only then returned, so a
-    reader sees the old or the new positions, never a mix.
+    The batch's first visits per (dt, mid) are written to ``dau/`` first;
+    only after that write succeeds is the new positions table written, to a
+    fresh folder, so a reader sees the old or the new positions, never a
+    mix, and a crash before the commit replays the batch.
     """
+    out = out_dir or run_dir(spark, "positions")
     records = read_table(spark, tables_dir, "topic_records")
     positions = read_table(spark, tables_dir, "read_positions")
-    consumed = offsets.offset_ranges(offsets.unread_records(records, positions, topic, group))
-    new_positions = offsets.committed_positions(positions, consumed, topic, group)
-    out = out_dir or run_dir(spark, "positions")
-    new_positions.coalesce(1).write.parquet(out)
-    return spark.read.schema(schemas.READ_POSITIONS).parquet(out)
+    unread = offsets.unread_records(records, positions, topic, group).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        dau.write_dau_days(dau.first_visits(unread), f"{out}/dau")
+        consumed = offsets.offset_ranges(unread)
+        new_positions = offsets.committed_positions(positions, consumed, topic, group)
+        new_positions.coalesce(1).write.parquet(f"{out}/positions")
+    finally:
+        unread.unpersist()
+    return spark.read.schema(schemas.READ_POSITIONS).parquet(f"{out}/positions")
 
 
 COMMITTED_POSITIONS_SQL = "WITH " + _UNREAD_CTE + """,

@@ -128,6 +128,7 @@ def test_offsets_resume_and_commit(spark, tmp_dir):
     assert resumed == {0: (3, 5, 2), 2: (0, 1, 1)}
     committed = {(r["topic"], r["group_id"], r["partition"]): r["next_offset"]
                  for r in offsets.position_commit(spark, tmp_dir, "app_start", "g", f"{tmp_dir}/pos").collect()}
+    assert dau.read_dau_table(spark, f"{tmp_dir}/pos/dau").count() == 0
     assert committed == {("app_start", "g", 0): 5, ("app_start", "g", 1): 2, ("app_start", "g", 2): 1,
                          ("app_event", "g", 0): 9, ("app_start", "other", 0): 1}
     ranges = {r["partition"]: (r["from_offset"], r["until_offset"]) for r in offsets.offset_ranges(spark, tmp_dir).collect()}

@@ -172,3 +172,14 @@ def test_hourly_counts_follow_the_table_across_batches(spark, tmp_dir):
     got = {(r["dt"], r["hr"]): r["devices"] for r in hourly_stream.read_hourly(spark, f"{out}/hourly").collect()}
     assert sum(got.values()) == 7
     assert got[("2020-04-01", "10")] == 1 and got[("2020-04-02", "00")] == 1
+
+
+def test_stream_starts_from_saved_positions(spark, data_root, tmp_dir):
+    from daypulse.plans import offsets as offset_plans
+    from daypulse.plans import streams as stream_plans
+
+    tables = f"{data_root}/sf0.01"
+    out = stream_plans.run_dau_stream(spark, tables, f"{tmp_dir}/out", group="daily_devices")
+    metrics = dau_stream.read_metrics(spark, out).collect()
+    resumed = offset_plans.offset_resume(spark, tables, "app_start", "daily_devices").collect()
+    assert sum(m["records"] for m in metrics) == sum(r["records"] for r in resumed)
