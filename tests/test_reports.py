@@ -77,3 +77,15 @@ def test_index_day_counts(spark, store):
     assert got == {"2020-02-29": (1, 0), "2020-03-01": (3, 0), "2020-03-02": (1, 1)}
     conflicts = reports.dau_history_conflicts(spark, store).collect()
     assert [(r["mid"], r["rows"], r["index_days"]) for r in conflicts] == [("b", 2, ["2020-03-01", "2020-03-02"])]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_devices_within_five_percent(spark, data_root, scale):
+    from daypulse.plans import dau
+
+    tables = f"{data_root}/{scale}"
+    exact = {r["dt"]: r["devices"] for r in dau.dedup_counts(spark, tables).collect()}
+    approx = {r["dt"]: r["devices_estimate"] for r in dau.dau_approx_by_day(spark, tables).collect()}
+    assert set(approx) == set(exact)
+    for day, n in exact.items():
+        assert abs(approx[day] - n) <= 0.05 * n
