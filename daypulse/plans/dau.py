@@ -96,9 +96,18 @@ def dau_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return read_dau_table(spark, f"{out}/dau")
 
 
+def by_day_files(rows: DataFrame, files_per_day: int = 16) -> DataFrame:
+    """Cluster rows by (dt, hash bucket of mid) before a dt-partitioned write.
+
+    Each day is then written by at most ``files_per_day`` tasks (so at most
+    that many files), and a very large day is still split across tasks.
+    """
+    return rows.repartition(F.col("dt"), F.pmod(F.xxhash64("mid"), F.lit(files_per_day)))
+
+
 def write_dau_days(rows: DataFrame, table_dir: str) -> None:
     """Replace exactly the dt partitions present in ``rows``."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_day_files(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt").parquet(table_dir))
 
 
@@ -128,7 +137,7 @@ def append_new_devices(spark: SparkSession, batch_firsts: DataFrame, history_dir
     days = dedup.batch_days(batch_firsts)
     history = spark.read.schema(schemas.DAU_ROW).parquet(history_dir)
     new = dedup.new_against_history(batch_firsts, history, days).checkpoint(eager=True)
-    new.write.mode("append").partitionBy("dt").parquet(history_dir)
+    by_day_files(new).write.mode("append").partitionBy("dt").parquet(history_dir)
     return new
 
 

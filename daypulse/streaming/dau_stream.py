@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daypulse import schemas
 from daypulse.operators import dedup, parsing, upsert
-from daypulse.plans.dau import TOPIC_KEYS, TOPIC_ORDER
+from daypulse.plans.dau import TOPIC_KEYS, TOPIC_ORDER, by_day_files
 from daypulse.sources.tables import spread
 
 METRICS_SCHEMA = "records bigint, valid bigint, kept bigint, written bigint"
@@ -57,7 +57,7 @@ class DauStreamWriter:
                 new = firsts
             # Fixed before the append, so later reads of `new` never see it.
             new = new.checkpoint(eager=True)
-            new.write.mode("append").partitionBy("dt").parquet(self.table)
+            by_day_files(new).write.mode("append").partitionBy("dt").parquet(self.table)
             records, valid = slim.agg(F.count("*"), F.count(F.when(F.col("reason").isNull(), 1))).first()
             metrics = spark.createDataFrame([(records, valid, firsts.count(), new.count())], METRICS_SCHEMA)
             metrics.write.mode("overwrite").parquet(done)
