@@ -29,6 +29,16 @@ def last_per_key(changes: DataFrame, key: list[str], order: list[str],
     return changes.groupBy(*key).agg(last).select(*key, *[F.col("_last")[c].alias(c) for c in order + values])
 
 
+def clustered(rows: DataFrame, partition_col: str) -> DataFrame:
+    """Rows grouped by ``partition_col`` for a partitioned write.
+
+    The rebalance hint lets adaptive execution pack small partitions into
+    one task and split a very large one across several, so each output
+    partition gets a few right-sized files however skewed the data.
+    """
+    return rows.hint("rebalance", partition_col)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -79,7 +89,7 @@ def _merge_into(spark: SparkSession, new_rows: DataFrame, store_dir: str,
             old = spark.read.schema(schema).parquet(store_dir).where(F.col(partition_col).isin(touched))
             merged = old.join(new_rows.select(*key), key, "left_anti").select(*columns).unionByName(merged)
         staging = f"{shared_dir(spark)}/staging-{uuid.uuid4().hex[:12]}"
-        merged.write.partitionBy(partition_col).parquet(staging)
+        clustered(merged, partition_col).write.partitionBy(partition_col).parquet(staging)
         staged = spark.read.schema(schema).parquet(staging).select(*columns)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(partition_col).parquet(store_dir))

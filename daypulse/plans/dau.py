@@ -96,13 +96,9 @@ def dau_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return read_dau_table(spark, f"{out}/dau")
 
 
-def by_day_files(rows: DataFrame, files_per_day: int = 16) -> DataFrame:
-    """Cluster rows by (dt, hash bucket of mid) before a dt-partitioned write.
-
-    Each day is then written by at most ``files_per_day`` tasks (so at most
-    that many files), and a very large day is still split across tasks.
-    """
-    return rows.repartition(F.col("dt"), F.pmod(F.xxhash64("mid"), F.lit(files_per_day)))
+def by_day_files(rows: DataFrame) -> DataFrame:
+    """Cluster rows by ``dt`` before a dt-partitioned write (see ``upsert.clustered``)."""
+    return upsert.clustered(rows, "dt")
 
 
 def write_dau_days(rows: DataFrame, table_dir: str) -> None:
