@@ -68,7 +68,9 @@ def archive_new_lines(spark: SparkSession, lines: DataFrame, archive_dir: str) -
         days = [r["ingest_dt"] for r in staged.select("ingest_dt").distinct().collect()]
         held = existing.where(F.col("ingest_dt").isin(days)).select("ingest_dt", "line_id")
         staged = staged.join(held, ["ingest_dt", "line_id"], "left_anti")
-    staged.hint("rebalance", "ingest_dt").write.mode("append").partitionBy("ingest_dt").parquet(archive_dir)
+    # Lines arrive in time order, so each input split spans few days and
+    # writes few files: no shuffle of the raw lines is needed to cluster them.
+    staged.write.mode("append").partitionBy("ingest_dt").parquet(archive_dir)
 
 
 ARCHIVE_SCHEMA = T.StructType(schemas.LOG_LINES.fields + [T.StructField("ingest_dt", T.StringType())])
@@ -97,4 +99,4 @@ def write_routes(lines: DataFrame, routes_dir: str) -> None:
     no topic. One parse and one pass over the lines.
     """
     r = routed(with_ingest_day(lines)).select("line_id", "received_at", "value", "ingest_dt", "route")
-    r.hint("rebalance", "route").write.mode("append").partitionBy("route").parquet(routes_dir)
+    r.write.mode("append").partitionBy("route").parquet(routes_dir)
