@@ -17,7 +17,7 @@ def with_parsed(logs: DataFrame, value_col: str = "value", schema=schemas.START_
 
     Both come out of a one-element ``inline``: filters on them stay above
     it, so Catalyst cannot push a filter below the parse and copy the JSON
-    parse into the filter condition once per reference.
+    parse into the filter condition once for every use.
     """
     value = F.col(value_col)
     parsed = F.struct(jsonlog.is_json_object(value).alias(_OBJ), F.from_json(value, schema).alias(_P))

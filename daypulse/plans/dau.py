@@ -162,8 +162,12 @@ def _valid_start_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dau_by_receive_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original store's layout: first start-up per (dt, mid) in arrival
-    order, filed under the UTC day it arrived; rows per arrival day."""
+    """A store filed by arrival day: first start-up per (dt, mid) in arrival
+    order, kept under the UTC day it arrived; rows per arrival day.
+
+    This is the layout of a store written by wall-clock day; comparing
+    ``stored`` with ``own_day`` shows how many first visits land elsewhere.
+    """
     valid = _valid_start_lines(spark, tables_dir).withColumn("ingest_dt", timecols.utc_day(F.col("received_at")))
     firsts = dedup.first_per_key(valid, dedup.DEVICE_DAY, ["line_id"], ["ingest_dt"])
     return firsts.groupBy("ingest_dt").agg(
