@@ -100,3 +100,21 @@ def write_routes(lines: DataFrame, routes_dir: str) -> None:
     """
     r = routed(with_ingest_day(lines)).select("line_id", "received_at", "value", "ingest_dt", "route")
     r.write.mode("append").partitionBy("route").parquet(routes_dir)
+
+
+def topic_messages(lines: DataFrame, start_topic: str = "app_start", event_topic: str = "app_event") -> DataFrame:
+    """Routed lines as (topic, value) messages for a Kafka sink.
+
+    Start-up lines go to ``start_topic`` and event lines to ``event_topic``
+    with the value unchanged and no key; rejected lines are not sent.
+    """
+    r = routed(lines).where(F.col("route") != jsonlog.REJECTED)
+    topic = F.when(F.col("route") == jsonlog.START, F.lit(start_topic)).otherwise(F.lit(event_topic))
+    return r.select(topic.alias("topic"), "value")
+
+
+def send_to_topics(lines: DataFrame, servers: str, start_topic: str = "app_start",
+                   event_topic: str = "app_event") -> None:
+    """Send routed lines to Kafka (batch); each message carries its topic."""
+    (topic_messages(lines, start_topic, event_topic).write.format("kafka")
+        .option("kafka.bootstrap.servers", servers).save())

@@ -168,3 +168,26 @@ def test_start_event_and_rejected_sum_to_lines(spark, data_root):
 def test_routing_plan_has_no_python(spark, data_root):
     plan = collect.route_counts(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("zone", ["Asia/Shanghai", "America/New_York", "Europe/Berlin"])
+def test_local_day_hour_equals_zoneinfo(spark, data_root, zone):
+    from zoneinfo import ZoneInfo
+
+    tables = f"{data_root}/sf0.01"
+    got = {(r["partition"], r["offset"]): (r["dt"], r["hr"]) for r in dau.local_day_hour(spark, tables, zone).collect()}
+    assert got
+    tz = ZoneInfo(zone)
+    by_key = {(r["partition"], r["offset"]): r["ts"] for r in dau.local_day_hour(spark, tables, "UTC").collect()}
+    for key, ts in by_key.items():
+        local = dt.datetime.fromtimestamp(ts / 1000, tz)
+        assert got[key] == (local.strftime("%Y-%m-%d"), local.strftime("%H"))
+
+
+def test_topic_messages_carry_route_topics(spark):
+    from daypulse.operators import routing
+
+    lines = spark.createDataFrame([(0, T0, v) for v, _ in ROUTES], "line_id bigint, received_at timestamp, value string")
+    got = sorted((r["topic"], r["value"]) for r in routing.topic_messages(lines).collect())
+    want = sorted(("app_start" if route == "start" else "app_event", v) for v, route in ROUTES if route != "rejected")
+    assert got == want

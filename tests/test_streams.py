@@ -183,3 +183,19 @@ def test_stream_starts_from_saved_positions(spark, data_root, tmp_dir):
     metrics = dau_stream.read_metrics(spark, out).collect()
     resumed = offset_plans.offset_resume(spark, tables, "app_start", "daily_devices").collect()
     assert sum(m["records"] for m in metrics) == sum(r["records"] for r in resumed)
+
+
+def test_far_future_rows_are_quarantined_not_lost(spark, tmp_dir):
+    landing, out = f"{tmp_dir}/landing", f"{tmp_dir}/out"
+    os.makedirs(landing)
+    _land(landing, 0, [("a", 1, "10:00"), ("b", 2, "11:00")], 0)
+    # A made-up device clock set to the year 2100.
+    far = json.dumps({"common": {"mid": "clock"}, "ts": 4102444800000})
+    pq.write_table(pa.table({"topic": ["app_start"], "partition": pa.array([0], pa.int32()),
+                             "offset": pa.array([2], pa.int64()), "value": [far]}), f"{landing}/batch-001.parquet")
+    records = streams.topic_file_stream(spark, landing)
+    held = watermark_dedup.start_future_quarantine(records, out, f"{out}/_ck_future", "available_now")
+    watermark_dedup.start_watermark_stream(records, out, f"{out}/_ck", "available_now").awaitTermination()
+    held.awaitTermination()
+    assert sorted(r["mid"] for r in spark.read.parquet(f"{out}/dau").collect()) == ["a", "b"]
+    assert [r["mid"] for r in spark.read.parquet(f"{out}/future").collect()] == ["clock"]
