@@ -27,6 +27,18 @@ def dated_requests(requests: DataFrame, kind: str | None = None) -> DataFrame:
                            timecols.previous_day(F.col("date")).alias("prev_date"))
 
 
+def requested_days(requests: DataFrame, kind: str, with_previous: bool) -> list[str]:
+    """Distinct valid dates of ``kind`` requests (and the days before them).
+
+    A list of calendar days, so it stays small however many requests there
+    are; it becomes a pushed-down filter on the store's ``dt``.
+    """
+    dated = dated_requests(requests, kind).where(F.col("valid"))
+    cols = [F.col("date")] + ([F.col("prev_date")] if with_previous else [])
+    days = dated.select(F.explode(F.array(*cols)).alias("d")).distinct().collect()
+    return sorted(r["d"] for r in days)
+
+
 def request_errors(requests: DataFrame, kind: str | None = None) -> DataFrame:
     """Requests whose date is null or not a real ``yyyy-MM-dd`` day."""
     checked = dated_requests(requests, kind)

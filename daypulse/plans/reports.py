@@ -158,7 +158,9 @@ FROM report_requests
 def dau_total_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers to total requests: labelled metric and its JSON document."""
     requests = read_table(spark, tables_dir, "report_requests")
-    return reports.total_answers(requests, aggregates.devices_per_day(_store(spark, tables_dir)))
+    days = reports.requested_days(requests, "total", with_previous=False)
+    store = _store(spark, tables_dir).where(F.col("dt").isin(days))
+    return reports.total_answers(requests, aggregates.devices_per_day(store))
 
 
 def dau_total_report_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,7 +180,9 @@ WHERE r.kind = 'total' AND {_VALID_DATE_SQL}
 def dau_hour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers to hourly requests: devices per hour on the date and the day before."""
     requests = read_table(spark, tables_dir, "report_requests")
-    return reports.hour_answers(requests, aggregates.devices_per_hour(_store(spark, tables_dir)))
+    days = reports.requested_days(requests, "hour", with_previous=True)
+    store = _store(spark, tables_dir).where(F.col("dt").isin(days))
+    return reports.hour_answers(requests, aggregates.devices_per_hour(store))
 
 
 def dau_hour_report_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +212,9 @@ FROM both_days GROUP BY request_id, date, prev_date, hr
 def dau_hour_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly requests rendered as sparse today / yesterday hour maps."""
     requests = read_table(spark, tables_dir, "report_requests")
-    return reports.hour_documents(requests, aggregates.devices_per_hour(_store(spark, tables_dir)))
+    days = reports.requested_days(requests, "hour", with_previous=True)
+    store = _store(spark, tables_dir).where(F.col("dt").isin(days))
+    return reports.hour_documents(requests, aggregates.devices_per_hour(store))
 
 
 HOUR_DOCUMENTS_SQL = "WITH " + FIRST_HOURS_CTE + _HOUR_REQUESTS_CTE + """,

@@ -49,3 +49,9 @@ def test_batch_jobs_run_without_python(spark, data_root):
                dau.dau_by_receive_day(spark, tables)]:
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_report_requests_read_only_requested_days(spark, data_root):
+    text = _formatted(reports.dau_hour_report(spark, f"{data_root}/sf0.001"))
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters") and "In(dt, [" in line]
+    assert pushed
