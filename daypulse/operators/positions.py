@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daypulse.session import shared_dir
+
 
 def with_positions(rows: DataFrame, order: list[Column], partitions: int, pos_col: str = "pos") -> DataFrame:
     """``rows`` with ``pos``, its 1-based place in ``order`` (a total order)."""
@@ -27,6 +29,7 @@ def with_positions(rows: DataFrame, order: list[Column], partitions: int, pos_co
             seen += n
             yield batch
 
+    shared_dir(rows.sparkSession)
     ranged = (rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
                   .withColumn("_pid", F.spark_partition_id()))
     schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType(), False)])

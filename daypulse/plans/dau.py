@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from daypulse import schemas
 from daypulse.functions import jsonlog, timecols
 from daypulse.operators import aggregates, dedup, parsing, routing, upsert
-from daypulse.session import run_dir
+from daypulse.session import run_dir, shared_dir
 from daypulse.sources.tables import read_table, spread
 
 START_TOPIC = "app_start"
@@ -129,6 +129,7 @@ def dau_incremental(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def append_new_devices(spark: SparkSession, batch_firsts: DataFrame, history_dir: str) -> DataFrame:
     """Append the batch rows whose (dt, mid) the history lacks; return them."""
+    shared_dir(spark)
     batch_firsts = batch_firsts.checkpoint(eager=True)
     days = dedup.batch_days(batch_firsts)
     history = spark.read.schema(schemas.DAU_ROW).parquet(history_dir)

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daypulse import schemas
 from daypulse.operators import dedup, parsing, upsert
 from daypulse.plans.dau import TOPIC_KEYS, TOPIC_ORDER, by_day_files
+from daypulse.session import shared_dir
 from daypulse.sources.tables import spread
 
 METRICS_SCHEMA = "records bigint, valid bigint, kept bigint, written bigint"
@@ -37,6 +38,7 @@ class DauStreamWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        shared_dir(spark)
         done = f"{self.metrics}/batch_id={batch_id}"
         if upsert.path_exists(spark, done):
             return  # every write of this batch finished before; metrics come last
