@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daypulse.functions import jsonlog
 from daypulse.operators import routing
 from daypulse.session import run_dir
 from daypulse.sources.tables import read_table, spread
@@ -77,5 +76,3 @@ LINE_ROUTES_SQL = f"""
 SELECT line_id, strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS ingest_dt, {_ROUTE_SQL} AS route
 FROM (SELECT *, {_JSON_OR_NULL} AS j FROM log_lines)
 """
-
-START_ROUTE = jsonlog.START
