@@ -199,3 +199,14 @@ def test_far_future_rows_are_quarantined_not_lost(spark, tmp_dir):
     held.awaitTermination()
     assert sorted(r["mid"] for r in spark.read.parquet(f"{out}/dau").collect()) == ["a", "b"]
     assert [r["mid"] for r in spark.read.parquet(f"{out}/future").collect()] == ["clock"]
+
+
+def test_expiry_stream_keeps_first_row_of_a_hot_device(spark, tmp_dir):
+    landing, out = f"{tmp_dir}/landing", f"{tmp_dir}/out"
+    os.makedirs(landing)
+    hot = [("hot", 1, f"{h:02d}:00") for h in range(23, -1, -1)] * 20 + [("cold", 1, "05:00")]
+    _land(landing, 0, hot, 0)
+    records = streams.topic_file_stream(spark, landing)
+    state_expiry.start_expiry_stream(records, out, f"{out}/_ck", "available_now").awaitTermination()
+    rows = {r["mid"]: r["hr"] for r in spark.read.parquet(f"{out}/dau").collect()}
+    assert rows == {"hot": "00", "cold": "05"}
