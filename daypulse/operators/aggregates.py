@@ -81,6 +81,31 @@ def approx_devices_per_day(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     return rows.groupBy("dt").agg(F.approx_count_distinct("mid", rsd).cast("double").alias("devices_estimate"))
 
 
+def first_active_days(rows: DataFrame) -> DataFrame:
+    """Devices per day on which they were first ever active.
+
+    ``min(dt)`` per device combines map-side, so a device active every day
+    ships one row per task, then days are counted.
+    """
+    firsts = rows.groupBy("mid").agg(F.min("dt").alias("dt"))
+    return firsts.groupBy("dt").agg(F.count("*").alias("new_devices"))
+
+
+def next_day_retention(rows: DataFrame) -> DataFrame:
+    """Per day: devices active that day and how many were active the next day.
+
+    The distinct (dt, mid) pairs meet themselves shifted by one day in an
+    equi-join on (dt, mid); both sides are one row per device-day.
+    """
+    pairs = rows.select("dt", "mid").distinct()
+    following = pairs.select(timecols.day_before(F.col("dt")).alias("dt"), "mid", F.lit(1).alias("_next"))
+    joined = pairs.join(following, ["dt", "mid"], "left")
+    return (joined.groupBy("dt")
+                  .agg(F.count("*").alias("devices"), F.count("_next").alias("retained"))
+                  .select("dt", "devices", "retained",
+                          F.round(F.col("retained") / F.col("devices"), 6).alias("retention")))
+
+
 def records_and_devices(rows: DataFrame) -> DataFrame:
     """Per day: valid records before the dedup and distinct devices after."""
     return rows.groupBy("dt").agg(F.count("*").alias("records"),

@@ -104,6 +104,30 @@ SELECT dt, ch AS value, count(DISTINCT mid) AS devices FROM dau_docs GROUP BY dt
 """
 
 
+def new_devices_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices whose first stored day is ``dt``: (dt, new_devices)."""
+    return aggregates.first_active_days(_store(spark, tables_dir))
+
+
+NEW_DEVICES_PER_DAY_SQL = """
+SELECT dt, count(*) AS new_devices FROM (SELECT mid, min(dt) AS dt FROM dau_docs GROUP BY mid) GROUP BY dt
+"""
+
+
+def dau_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day retention: devices of ``dt`` also active on the day after."""
+    return aggregates.next_day_retention(_store(spark, tables_dir))
+
+
+NEXT_DAY_RETENTION_SQL = """
+WITH pairs AS (SELECT DISTINCT dt, mid FROM dau_docs)
+SELECT p.dt, count(*) AS devices, count(n.mid) AS retained, round(count(n.mid) / count(*), 6) AS retention
+FROM pairs p LEFT JOIN pairs n
+  ON n.mid = p.mid AND n.dt = strftime(CAST(p.dt AS DATE) + INTERVAL 1 DAY, '%Y-%m-%d')
+GROUP BY p.dt
+"""
+
+
 def dau_history_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices stored more than once for one event day.
 
