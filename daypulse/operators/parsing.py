@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daypulse import schemas
 from daypulse.functions import jsonlog, timecols
+from daypulse.operators.computed import with_columns_once
 
 _P = "_log"
 _OBJ = "_is_object"
@@ -20,8 +21,7 @@ def with_parsed(logs: DataFrame, value_col: str = "value", schema=schemas.START_
     parse into the filter condition once for every use.
     """
     value = F.col(value_col)
-    parsed = F.struct(jsonlog.is_json_object(value).alias(_OBJ), F.from_json(value, schema).alias(_P))
-    return logs.select("*", F.inline(F.array(parsed)))
+    return with_columns_once(logs, {_OBJ: jsonlog.is_json_object(value), _P: F.from_json(value, schema)})
 
 
 def with_reject_reason(logs: DataFrame, value_col: str = "value",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daypulse.functions import text as textfn
+from daypulse.operators.computed import with_columns_once
 
 
 
@@ -35,8 +36,8 @@ def term_occurrences(term_col: Column) -> Column:
 
 def text_match(docs: DataFrame, text: str) -> DataFrame:
     query = textfn.query_tokens(text)
-    return (docs.select("id", name_matches(query).cast("int").alias("matched"))
-                .where(F.col("matched") > 0))
+    matched = with_columns_once(docs.select("id", "name"), {"matched": name_matches(query).cast("int")})
+    return matched.where(F.col("matched") > 0).select("id", "matched")
 
 
 def term_filter(docs: DataFrame, term: str) -> DataFrame:
@@ -76,8 +77,8 @@ def request_pairs(requests: DataFrame, docs: DataFrame) -> DataFrame:
     req = requests.select("request_id", "term", "skip", "size",
                           textfn.token_set(F.col("text")).alias("q_tokens"))
     req_tokens = req.select("*", F.explode("q_tokens").alias("token"))
-    doc_tokens = docs.select("id", "name", "doubanScore", "actorList",
-                             textfn.token_set(F.col("name")).alias("d_tokens"))
+    doc_tokens = with_columns_once(docs.select("id", "name", "doubanScore", "actorList"),
+                                   {"d_tokens": textfn.token_set(F.col("name"))})
     doc_tokens = doc_tokens.select("*", F.explode("d_tokens").alias("token"))
     pairs = doc_tokens.join(req_tokens, "token")
     first_shared = F.element_at(F.array_intersect(F.col("q_tokens"), F.col("d_tokens")), 1)
@@ -114,5 +115,6 @@ def token_occurrences(docs: DataFrame, text: str, id_col: str = "doc_id",
     query = textfn.query_tokens(text)
     q = F.array(*[F.lit(t) for t in query]) if query else F.array().cast("array<string>")
     occurrences = F.size(F.filter(textfn.tokens(F.col(text_col)), lambda t: F.array_contains(q, t)))
-    return (docs.select(id_col, F.coalesce(occurrences, F.lit(0)).cast("bigint").alias("occurrences"))
-                .where(F.col("occurrences") > 0))
+    counted = with_columns_once(docs.select(id_col, text_col),
+                                {"occurrences": F.coalesce(occurrences, F.lit(0)).cast("bigint")})
+    return counted.where(F.col("occurrences") > 0).select(id_col, "occurrences")
