@@ -54,11 +54,10 @@ class DauStreamWriter:
             days = dedup.batch_days(firsts)
             if upsert.path_exists(spark, self.table):
                 stored = spark.read.schema(schemas.DAU_ROW).parquet(self.table)
-                new = dedup.new_against_history(firsts, stored, days)
+                # Fixed before the append, so later reads of `new` never see it.
+                new = dedup.new_against_history(firsts, stored, days).checkpoint(eager=True)
             else:
                 new = firsts
-            # Fixed before the append, so later reads of `new` never see it.
-            new = new.checkpoint(eager=True)
             by_day_files(new).write.mode("append").partitionBy("dt").parquet(self.table)
             records, valid = slim.agg(F.count("*"), F.count(F.when(F.col("reason").isNull(), 1))).first()
             metrics = spark.createDataFrame([(records, valid, firsts.count(), new.count())], METRICS_SCHEMA)
