@@ -133,3 +133,19 @@ def test_offsets_resume_and_commit(spark, tmp_dir):
                          ("app_event", "g", 0): 9, ("app_start", "other", 0): 1}
     ranges = {r["partition"]: (r["from_offset"], r["until_offset"]) for r in offsets.offset_ranges(spark, tmp_dir).collect()}
     assert ranges == {0: (0, 5), 1: (0, 2), 2: (0, 1)}
+
+
+def test_partition_replace_works_for_any_keyed_schema(spark, tmp_dir):
+    from pyspark.sql import types as T
+
+    from daypulse.operators import upsert
+
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("score", T.LongType()),
+                           T.StructField("part", T.StringType())])
+    store = f"{tmp_dir}/docs"
+    first = spark.createDataFrame([("a", 1, "x"), ("b", 2, "x"), ("c", 3, "y")], schema)
+    upsert.replace_partitions(spark, first, store, "part", ["part", "name"], schema)
+    second = spark.createDataFrame([("a", 9, "x"), ("d", 4, "x")], schema)
+    upsert.replace_partitions(spark, second, store, "part", ["part", "name"], schema)
+    got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(store).select("name", "score", "part").collect())
+    assert got == [("a", 9, "x"), ("b", 2, "x"), ("c", 3, "y"), ("d", 4, "x")]
