@@ -2,7 +2,8 @@
 
 Day and hour are computed from the epoch value itself, so they never depend
 on the session time zone: epoch milliseconds become a UTC wall-clock
-``TIMESTAMP_NTZ``, optionally shifted to a named zone, then formatted.
+``TIMESTAMP_NTZ``, optionally shifted to a named zone, and the date and hour
+are read off that wall clock without passing through the session zone.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_FORMAT = "yyyy-MM-dd"
-HOUR_FORMAT = "HH"
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # A request date: four, two and two digits with hyphens, nothing else.
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -36,11 +36,18 @@ def local_wallclock_ms(epoch_ms: Column, zone: str = "UTC") -> Column:
 
 
 def day_of(wallclock: Column) -> Column:
-    return F.date_format(wallclock, DAY_FORMAT)
+    """``yyyy-MM-dd`` of a wall-clock ``TIMESTAMP_NTZ``.
+
+    Taken as a date, not through ``date_format``, which would pass the
+    value through the session zone and shift times that fall in that
+    zone's daylight-saving gap.
+    """
+    return F.to_date(wallclock).cast("string")
 
 
 def hour_of(wallclock: Column) -> Column:
-    return F.date_format(wallclock, HOUR_FORMAT)
+    """Two-digit hour of a wall-clock ``TIMESTAMP_NTZ``, zone-free."""
+    return F.lpad(F.hour(wallclock).cast("string"), 2, "0")
 
 
 def utc_day_ms(epoch_ms: Column) -> Column:
@@ -58,21 +65,20 @@ def valid_date(text: Column) -> Column:
     parsed = F.try_to_date(text, DAY_FORMAT)
     return (F.coalesce(text.rlike(_ISO_DATE), F.lit(False))
             & parsed.isNotNull()
-            & (F.date_format(parsed, DAY_FORMAT) == text))
+            & (parsed.cast("string") == text))
 
 
 def previous_day(text: Column) -> Column:
     """The calendar day before a valid ``yyyy-MM-dd`` text, else null."""
-    return F.when(valid_date(text),
-                  F.date_format(F.date_sub(F.try_to_date(text, DAY_FORMAT), 1), DAY_FORMAT))
+    return F.when(valid_date(text), F.date_sub(F.try_to_date(text, DAY_FORMAT), 1).cast("string"))
 
 
 def next_day(day_text: Column) -> Column:
-    return F.date_format(F.date_add(F.to_date(day_text, DAY_FORMAT), 1), DAY_FORMAT)
+    return F.date_add(F.to_date(day_text, DAY_FORMAT), 1).cast("string")
 
 
 def day_before(day_text: Column) -> Column:
-    return F.date_format(F.date_sub(F.to_date(day_text, DAY_FORMAT), 1), DAY_FORMAT)
+    return F.date_sub(F.to_date(day_text, DAY_FORMAT), 1).cast("string")
 
 
 def days_between(later_day: Column, earlier_day: Column) -> Column:

@@ -130,14 +130,18 @@ def test_local_zone_day_and_hour(spark, tmp_dir):
 
 
 def test_day_and_hour_ignore_session_zone(spark, tmp_dir):
-    write_table(spark, tmp_dir, "topic_records", topic_rows(['{"common":{"mid":"a"},"ts":1585728677000}']))
+    # 2024-03-10 02:30 UTC falls in the daylight-saving gap of Los Angeles.
+    values = ['{"common":{"mid":"a"},"ts":1585728677000}', '{"common":{"mid":"b"},"ts":1710037800000}']
+    write_table(spark, tmp_dir, "topic_records", topic_rows(values))
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        row = dau.local_day_hour(spark, tmp_dir).first()
+        rows = {r["offset"]: (r["dt"], r["hr"]) for r in dau.local_day_hour(spark, tmp_dir).collect()}
+        shanghai = {r["offset"]: (r["dt"], r["hr"]) for r in dau.local_day_hour(spark, tmp_dir, "Asia/Shanghai").collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert (row["dt"], row["hr"]) == ("2020-04-01", "08")
+    assert rows == {0: ("2020-04-01", "08"), 1: ("2024-03-10", "02")}
+    assert shanghai == {0: ("2020-04-01", "16"), 1: ("2024-03-10", "10")}
 
 
 def test_typed_start_fields(spark, tmp_dir):
