@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from daypulse.operators import parsing
+from daypulse.operators import dedup, parsing
 from daypulse.plans.dau import TOPIC_KEYS
 
 OUTPUT_SCHEMA = ("doc_id string, mid string, uid string, ar string, ch string, vc string, "
@@ -54,24 +54,9 @@ def _first_unseen(idle_ms: int):
     return step
 
 
-def _combine_before_shuffle(rows: DataFrame) -> DataFrame:
-    """Keep the first row per (dt, mid) within each Arrow batch of a task.
-
-    A stateless map-side combine: a device sending a large share of the
-    traffic reaches the stateful step as one row per batch of each task
-    instead of all its rows in one group.
-    """
-    keys = ["dt", "mid"]
-
-    def first_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.sort_values(keys + _ORDER, kind="stable").drop_duplicates(keys, keep="first")
-
-    return rows.mapInPandas(first_rows, rows.schema)
-
-
 def expiring_dedup(records: DataFrame, idle_ms: int = 24 * 3600 * 1000) -> DataFrame:
-    rows = _combine_before_shuffle(parsing.device_days(records, TOPIC_KEYS))
+    # Map-side combine first, so a hot device is not one huge group.
+    rows = dedup.combine_in_batches(parsing.device_days(records, TOPIC_KEYS), ["dt", "mid"], _ORDER)
     return rows.groupBy("dt", "mid").applyInPandasWithState(
         _first_unseen(idle_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout)
 
