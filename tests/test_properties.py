@@ -41,3 +41,31 @@ def test_any_split_of_batches_keeps_each_device_day_once(spark, recs, cuts):
     assert set(stored) == expected
     hours = {(r["dt"], r["mid"]): r["hr"] for r in dau_stream.read_dau(spark, out).collect()}
     assert all(len(h) == 2 for h in hours.values())
+
+
+_ALPHABET = st.sampled_from(list("Red rEd-red, café CAFÉ 红 7 x_yéé \t!'"))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.text(_ALPHABET, max_size=30), min_size=1, max_size=60), st.sampled_from(["red", "café", "7 x", "红"]))
+def test_token_match_and_highlight_equal_python(spark, names, text):
+    import re
+
+    from pyspark.sql import functions as F
+
+    from daypulse.functions import text as textfn
+    from daypulse.operators import search
+
+    def py_tokens(s):
+        return [t.lower() for t in re.findall(r"[^\W_]+", s)]
+
+    query = textfn.query_tokens(text)
+    docs = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "id bigint, name string")
+    got = {r["id"]: r["matched"] for r in search.text_match(docs, text).collect()}
+    want = {i: len(set(py_tokens(n)) & set(query)) for i, n in enumerate(names) if set(py_tokens(n)) & set(query)}
+    assert got == want
+    q = F.array(*[F.lit(t) for t in query])
+    marked = {r["id"]: r["h"] for r in docs.select("id", textfn.highlight(F.col("name"), q).alias("h")).collect()}
+    for i, n in enumerate(names):
+        assert marked[i].replace("<em>", "").replace("</em>", "") == n
+        assert marked[i].count("<em>") == sum(1 for t in py_tokens(n) if t in query)
