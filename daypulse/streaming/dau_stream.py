@@ -9,7 +9,8 @@ is the table itself, so lateness has no limit.
 Exactly once: Structured Streaming commits the read positions only after
 ``foreachBatch`` returns, and every write of a batch is idempotent - the
 anti-join makes a replayed batch append nothing, and per-batch side outputs
-(rejects, metrics) overwrite their own ``batch_id`` folder.
+(rejects, consumed offset ranges, metrics) overwrite their own ``batch_id``
+folder. The metrics come last and mark the batch complete.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daypulse import schemas
-from daypulse.operators import dedup, parsing, upsert
+from daypulse.operators import dedup, offsets, parsing, upsert
 from daypulse.plans.dau import TOPIC_KEYS, TOPIC_ORDER, by_day_files
 from daypulse.session import shared_dir
 from daypulse.sources.tables import spread
@@ -35,6 +36,7 @@ class DauStreamWriter:
         self.table = f"{out_dir}/dau"
         self.rejects = f"{out_dir}/rejects"
         self.metrics = f"{out_dir}/metrics"
+        self.positions = f"{out_dir}/positions"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -43,7 +45,7 @@ class DauStreamWriter:
         if upsert.path_exists(spark, done):
             return  # every write of this batch finished before; metrics come last
         checked = parsing.with_reject_reason(spread(batch))
-        slim = checked.select(*TOPIC_KEYS, "reason",
+        slim = checked.select("topic", *TOPIC_KEYS, "reason",
                               F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
                               *parsing.device_columns()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -59,6 +61,8 @@ class DauStreamWriter:
             else:
                 new = firsts
             by_day_files(new).write.mode("append").partitionBy("dt").parquet(self.table)
+            # The consumed range of each partition, saved with this batch's writes.
+            offsets.offset_ranges(slim).write.mode("overwrite").parquet(f"{self.positions}/batch_id={batch_id}")
             records, valid = slim.agg(F.count("*"), F.count(F.when(F.col("reason").isNull(), 1))).first()
             metrics = spark.createDataFrame([(records, valid, firsts.count(), new.count())], METRICS_SCHEMA)
             metrics.write.mode("overwrite").parquet(done)
@@ -89,3 +93,14 @@ def read_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 
+
+
+def read_positions(spark: SparkSession, out_dir: str, group: str) -> DataFrame:
+    """Next offset per topic partition after every completed batch, as a
+    read-positions table for ``group`` (one row per topic and partition)."""
+    ranges = spark.read.schema("topic string, partition int, from_offset bigint, until_offset bigint, "
+                               "records bigint, batch_id bigint").parquet(f"{out_dir}/positions")
+    done = read_metrics(spark, out_dir).select("batch_id")
+    return (ranges.join(done, "batch_id", "left_semi").groupBy("topic", "partition")
+                  .agg(F.max("until_offset").alias("next_offset"))
+                  .select("topic", F.lit(group).alias("group_id"), "partition", "next_offset"))

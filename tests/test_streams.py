@@ -210,3 +210,20 @@ def test_expiry_stream_keeps_first_row_of_a_hot_device(spark, tmp_dir):
     state_expiry.start_expiry_stream(records, out, f"{out}/_ck", "available_now").awaitTermination()
     rows = {r["mid"]: r["hr"] for r in spark.read.parquet(f"{out}/dau").collect()}
     assert rows == {"hot": "00", "cold": "05"}
+
+
+def test_stream_positions_follow_completed_batches(spark, data_root, tmp_dir):
+    from daypulse.plans import offsets as offset_plans
+
+    src = pq.read_table(f"{data_root}/sf0.01/topic_records.parquet")
+    landing, out = f"{tmp_dir}/landing", f"{tmp_dir}/out"
+    os.makedirs(landing)
+    half = src.num_rows // 2
+    for i, (lo, n) in enumerate([(0, half), (half, src.num_rows - half)]):
+        pq.write_table(src.slice(lo, n), f"{landing}/part-{i}.parquet")
+        records = streams.topic_file_stream(spark, landing, max_files_per_trigger=1)
+        dau_stream.start_dau_stream(records, out, f"{out}/_ck", "available_now").awaitTermination()
+    got = {r["partition"]: r["next_offset"] for r in dau_stream.read_positions(spark, out, "daily_devices").collect()}
+    want = {r["partition"]: r["until_offset"] for r in offset_plans.offset_ranges(spark, f"{data_root}/sf0.01").collect()
+            if r["topic"] == "app_start"}
+    assert got == want
