@@ -84,7 +84,7 @@ def typed_start_logs(records: DataFrame, keep: list[str]) -> DataFrame:
     log = F.col(_P)
     ts = jsonlog.event_time_ms(log["ts"])
     wall = timecols.utc_wallclock_ms(ts)
-    cols = [log["common"][f].alias(f) for f in schemas.COMMON_FIELDS]
+    cols = [log["common"][f].alias(f) for f in schemas.COMMON_OUTPUT]
     cols.append(log["start"]["entry"].alias("entry"))
     cols += [jsonlog.integer_or_null(log["start"][f]).alias(f) for f in schemas.START_FIELDS[1:]]
     cols += [ts.alias("ts"), timecols.day_of(wall).alias("dt"), timecols.hour_of(wall).alias("hr")]

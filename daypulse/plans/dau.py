@@ -302,7 +302,7 @@ _INT_FIELD = ("CASE WHEN json_type(j, '$.start.{f}') IN ('BIGINT', 'UBIGINT') OR
 
 TYPED_START_RECORDS_SQL = "WITH " + CHECKED_START_RECORDS_CTE + """
 SELECT partition, "offset", """ + ", ".join(
-    f"json_extract_string(j, '$.common.{f}') AS {f}" for f in schemas.COMMON_FIELDS) + """,
+    f"json_extract_string(j, '$.common.{f}') AS {f}" for f in schemas.COMMON_OUTPUT) + """,
        CASE WHEN json_type(j, '$.start') = 'OBJECT' THEN json_extract_string(j, '$.start.entry') END AS entry, """ + ", ".join(
     "CASE WHEN json_type(j, '$.start') = 'OBJECT' THEN " + _INT_FIELD.format(f=f).rsplit(" AS ", 1)[0] + f" END AS {f}"
     for f in schemas.START_FIELDS[1:]) + """,

@@ -48,6 +48,8 @@ EVENTS = _struct(("event_id", L), ("ts", T.TimestampNTZType()), ("user_id", L),
 # JSON shapes. Every leaf is read as text so that quoted numbers survive and
 # numbers keep their decimal digits; integer fields are checked afterwards.
 COMMON_FIELDS = ["ar", "ba", "ch", "md", "mid", "os", "uid", "vc"]
+# Order of the common fields in parsed output: device, user, then the rest.
+COMMON_OUTPUT = ["mid", "uid", "ar", "ba", "ch", "md", "os", "vc"]
 START_FIELDS = ["entry", "loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms"]
 COMMON_JSON = _struct(*[(f, S) for f in COMMON_FIELDS])
 START_JSON = _struct(*[(f, S) for f in START_FIELDS])
