@@ -32,9 +32,16 @@ def valid_device_days(records: DataFrame, zone: str = "UTC") -> DataFrame:
     return parsing.device_days(records, TOPIC_KEYS, zone)
 
 
-def log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid start-up records with typed common and start fields and UTC day/hour."""
-    return parsing.typed_start_logs(start_records(spark, tables_dir), TOPIC_KEYS)
+def log_parse(spark: SparkSession, tables_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Valid start-up records with typed common and start fields and UTC day/hour.
+
+    Records that fail a check are written with their reason to
+    ``rejects_dir`` (a fresh folder under the shared folder by default).
+    """
+    records = start_records(spark, tables_dir)
+    out = rejects_dir or f"{run_dir(spark, 'log-parse')}/rejects"
+    parsing.rejects(records, TOPIC_KEYS).write.mode("overwrite").parquet(out)
+    return parsing.typed_start_logs(records, TOPIC_KEYS)
 
 
 def log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

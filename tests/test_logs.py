@@ -195,3 +195,11 @@ def test_topic_messages_carry_route_topics(spark):
     got = sorted((r["topic"], r["value"]) for r in routing.topic_messages(lines).collect())
     want = sorted(("app_start" if route == "start" else "app_event", v) for v, route in ROUTES if route != "rejected")
     assert got == want
+
+
+def test_parse_sends_invalid_records_to_rejects(spark, tmp_dir):
+    values = [v for v, _ in PARSE_CASES] + [v for v, _ in REJECT_CASES]
+    write_table(spark, tmp_dir, "topic_records", topic_rows(values))
+    valid = dau.log_parse(spark, tmp_dir, f"{tmp_dir}/rejects").count()
+    rejected = spark.read.parquet(f"{tmp_dir}/rejects").count()
+    assert (valid, rejected) == (len(PARSE_CASES), len(REJECT_CASES))
