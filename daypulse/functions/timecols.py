@@ -63,8 +63,10 @@ def utc_day(ts: Column) -> Column:
 def valid_date(text: Column) -> Column:
     """True only for an exact ``yyyy-MM-dd`` that names a real calendar day."""
     parsed = F.try_to_date(text, DAY_FORMAT)
+    # Spark's proleptic calendar has a year 0; the Gregorian calendar does not.
     return (F.coalesce(text.rlike(_ISO_DATE), F.lit(False))
             & parsed.isNotNull()
+            & (F.year(parsed) >= 1)
             & (parsed.cast("string") == text))
 
 

@@ -69,3 +69,40 @@ def test_token_match_and_highlight_equal_python(spark, names, text):
     for i, n in enumerate(names):
         assert marked[i].replace("<em>", "").replace("</em>", "") == n
         assert marked[i].count("<em>") == sum(1 for t in py_tokens(n) if t in query)
+
+
+_DATE_CHARS = st.sampled_from(list("0123456789-/ "))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(st.text(_DATE_CHARS, min_size=8, max_size=11),
+                          st.dates().map(lambda d: d.strftime("%Y-%m-%d")),
+                          st.sampled_from(["0000-01-01", "2024-02-29", "2023-02-29", "9999-12-31", "0001-01-01"])),
+                min_size=1, max_size=80))
+def test_date_checks_equal_python(spark, texts):
+    import datetime as dt
+    import re
+
+    from pyspark.sql import functions as F
+
+    from daypulse.functions import timecols
+
+    def expected(t):
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t):
+            return False, None
+        try:
+            day = dt.datetime.strptime(t, "%Y-%m-%d").date()
+        except ValueError:
+            return False, None
+        prev = day - dt.timedelta(days=1) if day > dt.date.min else None
+        return True, None if prev is None else prev.strftime("%Y-%m-%d").zfill(10)
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: (r["v"], r["p"]) for r in
+           df.select("i", timecols.valid_date(F.col("t")).alias("v"), timecols.previous_day(F.col("t")).alias("p")).collect()}
+    for i, t in enumerate(texts):
+        want = expected(t)
+        if want[0] and want[1] is None:
+            assert got[i][0] is True
+        else:
+            assert got[i] == want, t
