@@ -96,3 +96,12 @@ def test_new_devices_and_retention(spark, store):
     assert new == {"2020-02-29": 1, "2020-03-01": 2}
     kept = {r["dt"]: (r["devices"], r["retained"], r["retention"]) for r in reports.dau_retention(spark, store).collect()}
     assert kept == {"2020-02-29": (1, 1, 1.0), "2020-03-01": (3, 0, 0.0)}
+
+
+def test_only_invalid_requests_give_no_answers(spark, tmp_dir):
+    write_table(spark, tmp_dir, "dau_docs", DOCS)
+    write_table(spark, tmp_dir, "report_requests", [(1, "total", "2020-02-30", None), (2, "hour", None, None)])
+    assert reports.dau_total_report(spark, tmp_dir).count() == 0
+    assert reports.dau_hour_report(spark, tmp_dir).count() == 0
+    assert reports.dau_hour_json(spark, tmp_dir).count() == 0
+    assert reports.dau_total_report_errors(spark, tmp_dir).count() == 1
