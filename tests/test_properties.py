@@ -106,3 +106,22 @@ def test_date_checks_equal_python(spark, texts):
             assert got[i][0] is True
         else:
             assert got[i] == want, t
+
+
+_row = st.tuples(st.sampled_from(["2020-04-01", "2020-04-02"]), st.sampled_from(["a", "b", "", "B"]),
+                 st.integers(0, 3), st.integers(0, 2), st.one_of(st.none(), st.sampled_from(["u1", "u2"])))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(_row, min_size=1, max_size=40))
+def test_first_row_per_device_day_equals_python(spark, rows):
+    data = [(dt, mid, ts, part, off, uid) for off, (dt, mid, ts, part, uid) in enumerate(rows)]
+    df = spark.createDataFrame(data, "dt string, mid string, ts bigint, partition int, offset bigint, uid string")
+    got = {(r["dt"], r["mid"]): (r["ts"], r["partition"], r["offset"], r["uid"])
+           for r in dedup.first_per_key(df, ["dt", "mid"], ["ts", "partition", "offset"], ["uid"]).collect()}
+    want = {}
+    for dt, mid, ts, part, off, uid in data:
+        key, cand = (dt, mid), (ts, part, off, uid)
+        if key not in want or cand[:3] < want[key][:3]:
+            want[key] = cand
+    assert got == want
