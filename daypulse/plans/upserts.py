@@ -31,7 +31,13 @@ def with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
 
 
 def merge_changes(spark: SparkSession, changes: DataFrame, store_dir: str, buckets: int = 64) -> None:
-    """Merge a set of change batches into the store at ``store_dir``."""
+    """Merge a set of change batches into the store at ``store_dir``.
+
+    Only the hash buckets holding changed ids are read and rewritten, so a
+    batch touching k buckets rewrites about k / ``buckets`` of the store.
+    Size ``buckets`` with the store (about one per gigabyte) so that small
+    batches rewrite little; it must stay the same for the life of a store.
+    """
     latest = with_bucket(upsert.last_per_key(changes, ["id"], VERSION, VALUES), buckets).persist()
     try:
         if not latest.isEmpty():
