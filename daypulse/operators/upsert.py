@@ -45,6 +45,16 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def partition_values(spark: SparkSession, store_dir: str, partition_col: str) -> list[str]:
+    """Values of ``partition_col`` that have a folder in the store."""
+    p, fs = _fs(spark, store_dir)
+    if not fs.exists(p):
+        return []
+    prefix = f"{partition_col}="
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return [n[len(prefix):] for n in names if n.startswith(prefix)]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return fs.exists(p)

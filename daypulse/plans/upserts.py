@@ -38,6 +38,9 @@ def merge_changes(spark: SparkSession, changes: DataFrame, store_dir: str, bucke
     Size ``buckets`` with the store (about one per gigabyte) so that small
     batches rewrite little; it must stay the same for the life of a store.
     """
+    held = [int(v) for v in upsert.partition_values(spark, store_dir, "bucket")]
+    if held and max(held) >= buckets:
+        raise ValueError(f"the store at {store_dir} was written with more than {buckets} buckets")
     latest = with_bucket(upsert.last_per_key(changes, ["id"], VERSION, VALUES), buckets).persist()
     try:
         if not latest.isEmpty():

@@ -149,3 +149,14 @@ def test_partition_replace_works_for_any_keyed_schema(spark, tmp_dir):
     upsert.replace_partitions(spark, second, store, "part", ["part", "name"], schema)
     got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(store).select("name", "score", "part").collect())
     assert got == [("a", 9, "x"), ("b", 2, "x"), ("c", 3, "y"), ("d", 4, "x")]
+
+
+def test_keyed_store_refuses_a_different_bucket_count(spark, tmp_dir):
+    changes = spark.createDataFrame([(f"k{i}", "ip", "get", 1, i) for i in range(50)],
+                                    "id string, ip string, method string, batch_id bigint, pos bigint")
+    store = f"{tmp_dir}/store"
+    upserts.merge_changes(spark, changes, store, buckets=16)
+    with pytest.raises(ValueError):
+        upserts.merge_changes(spark, changes, store, buckets=4)
+    upserts.merge_changes(spark, changes, store, buckets=16)
+    assert upserts.read_store(spark, store).count() == 50
