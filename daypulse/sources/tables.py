@@ -18,10 +18,13 @@ def spread(df: DataFrame) -> DataFrame:
     it is dealt round-robin over the cores first. An input with at least as
     many splits as cores, the normal case for a big table, is unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the plan's splits keep the input as is.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
