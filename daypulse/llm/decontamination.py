@@ -24,7 +24,7 @@ from daypulse.llm.columns import once
 from daypulse.llm.staging import staged
 
 WINDOW, STRIDE = 8, 4
-TOKEN = r"\p{N}+(?:[.,]\p{N}+)*|\p{L}[\p{L}\p{M}'’-]*[.!?]?"
+TOKEN = r"[0-9]+(?:[.,][0-9]+)*|\p{L}[\p{L}\p{M}'’-]*[.!?]?"
 # Units of measure that a question can exchange along with its numbers.
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "miles", "mile", "g", "kg", "mg", "lb", "pounds", "ounces",
          "l", "ml", "litres", "liters", "gallons", "s", "seconds", "min", "minutes", "hours", "hour", "days", "weeks",
@@ -45,9 +45,11 @@ def _template(words: Column) -> Column:
     def canonical(word: Column, i: Column) -> Column:
         before = F.when(i > 0, F.element_at(words, F.greatest(i, F.lit(1)))).otherwise(F.lit("."))
         plain = F.lower(F.rtrim(word, F.lit(".!?")))
-        return (F.when(word.rlike(r"^\p{N}"), F.lit("<number>"))
-                 .when(before.rlike(r"^\p{N}") & plain.isin(*UNITS), F.lit("<unit>"))
-                 .when(word.rlike(r"^\p{Lu}\p{Ll}") & ~before.rlike(r"[.!?]$"), F.lit("<name>"))
+        is_number = lambda token: token < "A"  # tokens start with a digit or a letter
+        starts_sentence = F.right(before, F.lit(1)).isin(".", "!", "?")
+        return (F.when(is_number(word), F.lit("<number>"))
+                 .when(is_number(before) & plain.isin(*UNITS), F.lit("<unit>"))
+                 .when((F.lower(word) != word) & ~starts_sentence, F.lit("<name>"))
                  .otherwise(plain))
 
     return F.transform(words, canonical)
