@@ -10,8 +10,8 @@ two passes. First each class meets only the most central class of each of its
 bands. Linked classes then form components, and inside a component no further link
 matters. The second pass takes the pairs that share a band across components, less
 those that cannot reach the threshold: what two sets share is at most what they share
-with the central class plus what each has besides it. Every link is confirmed on the
-full sets.
+with the central class, plus what each has besides it that occurs in a third set or in
+the other. Every link is confirmed on the full sets.
 
 Results: null and empty texts are linked with nothing; rows that share a
 ``doc_id`` are one document, with one of their texts compared; rows without a
@@ -80,6 +80,15 @@ def overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                          F.size(F.array_intersect("of_a", "of_b")).alias("shared")))
 
 
+def with_shared_besides(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """``rows`` with ``besides``: shingles that another document of ``rows`` has too, but not its band's central class."""
+    shingles = sets.join(rows.select("doc_id").distinct(), "doc_id").select("doc_id", F.explode("shingles").alias("shingle"))
+    alone = (shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+                     .groupBy("doc_id").agg(F.count("*").alias("alone")))
+    return rows.join(alone, "doc_id", "left").withColumn(
+        "besides", F.greatest(F.col("n_shingles") - F.coalesce("alone", F.lit(0)) - F.col("with_hub"), F.lit(0)))
+
+
 def linked(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
     return 100 * shared >= percent * (size_a + size_b - shared)
 
@@ -142,13 +151,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                      .select("band", "doc_id", "n_shingles", F.coalesce("with_hub", "n_shingles").alias("with_hub"),
                              F.coalesce("component", "doc_id").alias("component")))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_bands = staged(placed.join(split.select("band"), "band"), "open-bands")
-    a, b = (open_bands.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "with_hub", "component")))
-            for side in "ab")
-    size_a, size_b, hub_a, hub_b = (F.col(c) for c in ("n_shingles_a", "n_shingles_b", "with_hub_a", "with_hub_b"))
-    most = F.least(hub_a, hub_b) + F.least(size_a - hub_a, size_b - hub_b)
+    open_bands = staged(with_shared_besides(placed.join(split.select("band"), "band"), sets), "open-bands")
+    a, b = (open_bands.select("band", *(F.col(c).alias(f"{c}_{side}") for c in (
+        "doc_id", "n_shingles", "with_hub", "besides", "component"))) for side in "ab")
+    most = F.least("with_hub_a", "with_hub_b") + F.least("besides_a", "besides_b")
     across = (a.join(b, (a["band"] == b["band"]) & (F.col("doc_id_a") < F.col("doc_id_b"))
-                     & (F.col("component_a") != F.col("component_b")) & linked(most, size_a, size_b, percent))
+                     & (F.col("component_a") != F.col("component_b"))
+                     & linked(most, F.col("n_shingles_a"), F.col("n_shingles_b"), percent))
                .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
     met_hub = measured.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     second = overlap(across.join(met_hub, ["a", "b"], "left_anti"), sets).where(enough).select("a", "b")
