@@ -19,15 +19,21 @@ START, EVENT, REJECTED = "start", "event", "rejected"
 # Reject reasons, in the order they are checked.
 MALFORMED, NO_COMMON, NO_MID, NO_TS, BAD_TS = "malformed", "no_common", "no_mid", "no_ts", "bad_ts"
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
-# Event times must fall in years 0001-9999 to have a yyyy-MM-dd day.
-MIN_TS_MS, MAX_TS_MS = -62135596800000, 253402300799999
+_INTEGER_TEXT = r"^-?[0-9]+\z"
+# The event times that a timestamp in microseconds can hold, about 290,000 years either way.
+MIN_TS_MS, MAX_TS_MS = -9223372036854775, 9223372036854775
 
 
 def is_json_object(value: Column) -> Column:
     """True when the text is one well-formed JSON object (not an array,
-    scalar, ``null``, blank or truncated text)."""
-    return F.json_object_keys(value).isNotNull()
+    scalar, ``null``, blank or truncated text).
+
+    The key listing alone takes single quotes and text behind the object. A
+    strict parse of the text inside an array and inside an object refuses
+    both, and raw control characters and repeated member names too.
+    """
+    wrapped = lambda before, after: F.try_parse_json(F.concat(F.lit(before), value, F.lit(after))).isNotNull()
+    return F.json_object_keys(value).isNotNull() & wrapped("[", "]") & wrapped('{"v":', "}")
 
 
 def route(is_object: Column, parsed_start: Column) -> Column:

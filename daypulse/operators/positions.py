@@ -8,32 +8,20 @@ row per partition, are collected into a broadcast side.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from daypulse.session import shared_dir
 
 
 def with_positions(rows: DataFrame, order: list[Column], partitions: int, pos_col: str = "pos") -> DataFrame:
     """``rows`` with ``pos``, its 1-based place in ``order`` (a total order)."""
-    # Defined here so that it travels to the workers by value.
-    def number_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = 0
-        for batch in batches:
-            n = len(batch)
-            batch["_local"] = range(seen + 1, seen + n + 1)
-            seen += n
-            yield batch
-
     shared_dir(rows.sparkSession)
     ranged = (rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
                   .withColumn("_pid", F.spark_partition_id()))
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType(), False)])
-    numbered = ranged.mapInPandas(number_rows, schema).checkpoint(eager=True)
+    # The low 33 bits of this id number the rows of a partition from 0.
+    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    numbered = ranged.withColumn("_local", local).checkpoint(eager=True)
     sizes = numbered.groupBy("_pid").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))

@@ -15,7 +15,7 @@ from daypulse import schemas
 from daypulse.functions import jsonlog, timecols
 from daypulse.operators import aggregates, dedup, parsing, routing, upsert
 from daypulse.session import run_dir, shared_dir
-from daypulse.sources.tables import read_table, spread
+from daypulse.sources.tables import read_table
 
 START_TOPIC = "app_start"
 TOPIC_ORDER = ["ts", "partition", "offset"]
@@ -24,7 +24,7 @@ TOPIC_KEYS = ["partition", "offset"]
 
 def start_records(spark: SparkSession, tables_dir: str, topic: str = START_TOPIC) -> DataFrame:
     """Records of the start-up topic (the topic filter reaches the scan)."""
-    return spread(read_table(spark, tables_dir, "topic_records").where(F.col("topic") == topic))
+    return read_table(spark, tables_dir, "topic_records").where(F.col("topic") == topic)
 
 
 def valid_device_days(records: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -139,7 +139,8 @@ def append_new_devices(spark: SparkSession, batch_firsts: DataFrame, history_dir
     shared_dir(spark)
     batch_firsts = batch_firsts.checkpoint(eager=True)
     days = dedup.batch_days(batch_firsts)
-    history = spark.read.schema(schemas.DAU_ROW).parquet(history_dir)
+    history = (spark.read.schema(schemas.DAU_ROW).parquet(history_dir) if upsert.path_exists(spark, history_dir)
+               else spark.createDataFrame([], schemas.DAU_ROW))
     new = dedup.new_against_history(batch_firsts, history, days).checkpoint(eager=True)
     by_day_files(new).write.mode("append").partitionBy("dt").parquet(history_dir)
     return new
@@ -165,7 +166,7 @@ def dau_store_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None =
 # ---- raw lines ----
 
 def _valid_start_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid, _ = routing.start_lines(spread(read_table(spark, tables_dir, "log_lines")))
+    valid, _ = routing.start_lines(read_table(spark, tables_dir, "log_lines"))
     return valid
 
 
@@ -216,7 +217,7 @@ def dau_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """
     out = out_dir or run_dir(spark, "dau-backfill")
     routing.archive_new_lines(spark, read_table(spark, tables_dir, "log_lines"), f"{out}/archive")
-    archived = spread(routing.read_archive(spark, f"{out}/archive").drop("ingest_dt"))
+    archived = routing.read_archive(spark, f"{out}/archive").drop("ingest_dt")
     checked = routing.routed(archived).where(F.col("route") == jsonlog.START)
     slim = checked.select("line_id", "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
                           *parsing.device_columns()).persist(StorageLevel.MEMORY_AND_DISK)

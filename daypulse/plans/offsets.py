@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from daypulse import schemas
-from daypulse.operators import offsets
+from daypulse.operators import offsets, upsert
 from daypulse.plans import dau
 from daypulse.session import run_dir
 from daypulse.sources.tables import read_table
@@ -52,23 +52,38 @@ def position_commit(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_T
                     group: str = DEFAULT_GROUP, out_dir: str | None = None) -> DataFrame:
     """Consume ``group``'s unread records as one batch, then save its positions.
 
-    The batch's first visits per (dt, mid) are written to ``dau/`` first;
-    only after that write succeeds is the new positions table written, to a
-    fresh folder, so a reader sees the old or the new positions, never a
-    mix, and a crash before the commit replays the batch.
+    With the ``out_dir`` of earlier commits, the batch starts at the positions
+    saved last. Its new devices are added to ``dau/`` first. Only then is a
+    complete new version of the positions table written to a folder of its
+    own; readers take the newest finished version, so they see the old or the
+    new positions, never a mix, and a crash before the commit replays the batch.
     """
     out = out_dir or run_dir(spark, "positions")
     records = read_table(spark, tables_dir, "topic_records")
-    positions = read_table(spark, tables_dir, "read_positions")
+    version = saved_version(spark, out)
+    positions = (read_positions(spark, out, version) if version else read_table(spark, tables_dir, "read_positions"))
     unread = offsets.unread_records(records, positions, topic, group).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        dau.write_dau_days(dau.first_visits(unread), f"{out}/dau")
+        dau.append_new_devices(spark, dau.first_visits(unread), f"{out}/dau")
         consumed = offsets.offset_ranges(unread)
         new_positions = offsets.committed_positions(positions, consumed, topic, group)
-        new_positions.coalesce(1).write.parquet(f"{out}/positions")
+        # An unfinished version of a crashed commit is written over.
+        new_positions.coalesce(1).write.mode("overwrite").parquet(f"{out}/positions/{version + 1}")
     finally:
         unread.unpersist()
-    return spark.read.schema(schemas.READ_POSITIONS).parquet(f"{out}/positions")
+    return read_positions(spark, out, version + 1)
+
+
+def saved_version(spark: SparkSession, out_dir: str) -> int:
+    """Number of the newest finished positions table under ``out_dir``; 0 if there is none."""
+    version = 0
+    while upsert.path_exists(spark, f"{out_dir}/positions/{version + 1}/_SUCCESS"):
+        version += 1
+    return version
+
+
+def read_positions(spark: SparkSession, out_dir: str, version: int) -> DataFrame:
+    return spark.read.schema(schemas.READ_POSITIONS).parquet(f"{out_dir}/positions/{version}")
 
 
 COMMITTED_POSITIONS_SQL = "WITH " + _UNREAD_CTE + """,

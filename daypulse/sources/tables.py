@@ -11,22 +11,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than the session has cores.
-
-    A large single-split file would run its CPU-heavy parsing in one task;
-    it is dealt round-robin over the cores first. An input with at least as
-    many splits as cores, the normal case for a big table, is unchanged.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the plan's splits keep the input as is.
-        return df
-    return df if splits >= cores else df.repartition(cores)
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` with its declared schema.
 

@@ -9,12 +9,15 @@ is the table itself, so lateness has no limit.
 Exactly once: Structured Streaming commits the read positions only after
 ``foreachBatch`` returns, and every write of a batch is idempotent - the
 anti-join makes a replayed batch append nothing, and per-batch side outputs
-(rejects, consumed offset ranges, metrics) overwrite their own ``batch_id``
-folder. The metrics come last and mark the batch complete.
+(rejects, consumed offset ranges, metrics) overwrite their own folder. The
+metrics come last and mark the batch complete. Batch numbers start at 0 again
+with a new checkpoint, so that folder is named by the stream's id as well.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +27,6 @@ from daypulse import schemas
 from daypulse.operators import dedup, offsets, parsing, upsert
 from daypulse.plans.dau import TOPIC_KEYS, TOPIC_ORDER, by_day_files
 from daypulse.session import shared_dir
-from daypulse.sources.tables import spread
 
 METRICS_SCHEMA = "records bigint, valid bigint, kept bigint, written bigint"
 
@@ -32,25 +34,33 @@ METRICS_SCHEMA = "records bigint, valid bigint, kept bigint, written bigint"
 class DauStreamWriter:
     """The ``foreachBatch`` body; holds the output folders."""
 
-    def __init__(self, out_dir: str):
+    def __init__(self, out_dir: str, checkpoint_dir: str | None = None):
+        self.checkpoint = checkpoint_dir
         self.table = f"{out_dir}/dau"
         self.rejects = f"{out_dir}/rejects"
         self.metrics = f"{out_dir}/metrics"
         self.positions = f"{out_dir}/positions"
 
+    def stream_id(self, spark: SparkSession) -> str:
+        """The id that the stream keeps in its checkpoint for life."""
+        if self.checkpoint is None:
+            return "none"
+        return json.loads(spark.read.text(f"{self.checkpoint}/metadata").first()[0])["id"]
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         shared_dir(spark)
-        done = f"{self.metrics}/batch_id={batch_id}"
+        part = f"stream={self.stream_id(spark)}/batch_id={batch_id}"
+        done = f"{self.metrics}/{part}"
         if upsert.path_exists(spark, done):
             return  # every write of this batch finished before; metrics come last
-        checked = parsing.with_reject_reason(spread(batch))
+        checked = parsing.with_reject_reason(batch)
         slim = checked.select("topic", *TOPIC_KEYS, "reason",
                               F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
                               *parsing.device_columns()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             slim.where(F.col("reason").isNotNull()).select(*TOPIC_KEYS, "reason", "value") \
-                .write.mode("overwrite").parquet(f"{self.rejects}/batch_id={batch_id}")
+                .write.mode("overwrite").parquet(f"{self.rejects}/{part}")
             firsts = dedup.first_visits(slim.where(F.col("reason").isNull()), TOPIC_ORDER) \
                 .persist(StorageLevel.MEMORY_AND_DISK)
             days = dedup.batch_days(firsts)
@@ -62,7 +72,7 @@ class DauStreamWriter:
                 new = firsts
             by_day_files(new).write.mode("append").partitionBy("dt").parquet(self.table)
             # The consumed range of each partition, saved with this batch's writes.
-            offsets.offset_ranges(slim).write.mode("overwrite").parquet(f"{self.positions}/batch_id={batch_id}")
+            offsets.offset_ranges(slim).write.mode("overwrite").parquet(f"{self.positions}/{part}")
             records, valid = slim.agg(F.count("*"), F.count(F.when(F.col("reason").isNull(), 1))).first()
             metrics = spark.createDataFrame([(records, valid, firsts.count(), new.count())], METRICS_SCHEMA)
             metrics.write.mode("overwrite").parquet(done)
@@ -78,7 +88,7 @@ def start_dau_stream(records: DataFrame, out_dir: str, checkpoint_dir: str,
     ``trigger`` is a processing-time interval, or ``"available_now"`` to
     process everything available and stop (backfill, catch-up, tests).
     """
-    writer = records.writeStream.foreachBatch(DauStreamWriter(out_dir)).option("checkpointLocation", checkpoint_dir)
+    writer = records.writeStream.foreachBatch(DauStreamWriter(out_dir, checkpoint_dir)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if trigger == "available_now" else writer.trigger(processingTime=trigger)
     return writer.start()
 
@@ -88,19 +98,16 @@ def read_dau(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(METRICS_SCHEMA + ", batch_id bigint") \
+    return spark.read.schema(METRICS_SCHEMA + ", stream string, batch_id bigint") \
         .parquet(f"{out_dir}/metrics").select("batch_id", "records", "valid", "kept", "written")
 
 
-
-
-
 def read_positions(spark: SparkSession, out_dir: str, group: str) -> DataFrame:
     """Next offset per topic partition after every completed batch, as a
     read-positions table for ``group`` (one row per topic and partition)."""
     ranges = spark.read.schema("topic string, partition int, from_offset bigint, until_offset bigint, "
-                               "records bigint, batch_id bigint").parquet(f"{out_dir}/positions")
-    done = read_metrics(spark, out_dir).select("batch_id")
-    return (ranges.join(done, "batch_id", "left_semi").groupBy("topic", "partition")
+                               "records bigint, stream string, batch_id bigint").parquet(f"{out_dir}/positions")
+    done = spark.read.schema(METRICS_SCHEMA + ", stream string, batch_id bigint").parquet(f"{out_dir}/metrics")
+    return (ranges.join(done, ["stream", "batch_id"], "left_semi").groupBy("topic", "partition")
                   .agg(F.max("until_offset").alias("next_offset"))
                   .select("topic", F.lit(group).alias("group_id"), "partition", "next_offset"))

@@ -6,6 +6,9 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
+from daypulse.functions import jsonlog
 from daypulse.plans import collect, dau
 from tests.helpers import topic_rows, write_table
 
@@ -203,3 +206,16 @@ def test_parse_sends_invalid_records_to_rejects(spark, tmp_dir):
     valid = dau.log_parse(spark, tmp_dir, f"{tmp_dir}/rejects").count()
     rejected = spark.read.parquet(f"{tmp_dir}/rejects").count()
     assert (valid, rejected) == (len(PARSE_CASES), len(REJECT_CASES))
+
+
+def test_only_strict_json_objects_pass(spark):
+    # Deliberately malformed logs, made up for the test.
+    bad = ['{"start":{}} junk', "{'start':{}}", '{"start":"a\tb"}', '{"a":1},{"b":2}', '{"a":1}]', "[1]", "null", "", " "]
+    rows = spark.createDataFrame([(v,) for v in [*bad, ' {"start":{}} ', "{}", '{"a":"\\u00e9"}']], "value string")
+    got = [r[0] for r in rows.select(jsonlog.is_json_object(F.col("value"))).collect()]
+    assert got == [False] * len(bad) + [True] * 3
+
+
+def test_event_times_are_whole_numbers_of_any_year(spark):
+    rows = spark.createDataFrame([("1710000000000\n",), ("1710000000000000",), ("-1",), ("1.5",)], "ts string")
+    assert [r[0] for r in rows.select(jsonlog.event_time_ms(F.col("ts"))).collect()] == [None, 1710000000000000, -1, None]

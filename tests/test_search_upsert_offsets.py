@@ -3,7 +3,7 @@
 import pytest
 
 from daypulse.plans import dau, offsets, search, upserts
-from tests.helpers import write_table
+from tests.helpers import start_log, topic_rows, write_table
 
 MOVIES = [
     (1, "Operation Red Sea", 8.5, ["zhang yi", "hai qing"]),
@@ -160,3 +160,14 @@ def test_keyed_store_refuses_a_different_bucket_count(spark, tmp_dir):
         upserts.merge_changes(spark, changes, store, buckets=4)
     upserts.merge_changes(spark, changes, store, buckets=16)
     assert upserts.read_store(spark, store).count() == 50
+
+
+def test_each_commit_starts_where_the_last_one_ended(spark, tmp_dir):
+    write_table(spark, tmp_dir, "read_positions", [("app_start", "daily_devices", 0, 0), ("app_event", "other", 1, 5)])
+    values = [start_log(d, 1710000000000) for d in "abc"]
+    for upto in (2, 3):
+        write_table(spark, tmp_dir, "topic_records", topic_rows(values[:upto]))
+        saved = offsets.position_commit(spark, tmp_dir, out_dir=f"{tmp_dir}/out").collect()
+        assert sorted(tuple(r) for r in saved) == [("app_event", "other", 1, 5), ("app_start", "daily_devices", 0, upto)]
+    stored = spark.read.parquet(f"{tmp_dir}/out/dau").collect()
+    assert sorted(r["mid"] for r in stored) == ["a", "b", "c"]

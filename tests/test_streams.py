@@ -13,6 +13,7 @@ from daypulse.plans import dau
 from daypulse.sources import streams
 from daypulse.streaming import collect_stream, dau_stream, hourly_stream, state_expiry, upsert_stream, watermark_dedup
 from daypulse.plans import upserts
+from tests.helpers import start_log, topic_rows, write_table
 
 # (mid, April 2020 day, time) per batch; one file and one restart per batch.
 BATCHES = [
@@ -227,3 +228,11 @@ def test_stream_positions_follow_completed_batches(spark, data_root, tmp_dir):
     want = {r["partition"]: r["until_offset"] for r in offset_plans.offset_ranges(spark, f"{data_root}/sf0.01").collect()
             if r["topic"] == "app_start"}
     assert got == want
+
+
+def test_new_checkpoint_on_an_existing_table_loses_no_device(spark, tmp_dir):
+    for n, devices in enumerate((["a", "b"], ["b", "c", "d"])):
+        write_table(spark, f"{tmp_dir}/in{n}", "topic_records", topic_rows([start_log(d, 1710000000000 + n) for d in devices]))
+        records = streams.topic_file_stream(spark, f"{tmp_dir}/in{n}/topic_records.parquet")
+        dau_stream.start_dau_stream(records, f"{tmp_dir}/out", f"{tmp_dir}/checkpoint{n}", "available_now").awaitTermination()
+    assert sorted(r["mid"] for r in dau_stream.read_dau(spark, f"{tmp_dir}/out").collect()) == ["a", "b", "c", "d"]
