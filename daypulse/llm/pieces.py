@@ -32,7 +32,7 @@ SPACE = "▁"
 LETTER = r"[^\W\d_]"
 ENCODED_SCHEMA = "doc_id bigint, ids binary, decoded string"
 # Remembered stretches per worker; the memory is dropped and refilled beyond it.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 class Memory(dict):
