@@ -42,13 +42,17 @@ def fingerprint(text: Column, gram: int = 4, window: int = 13) -> Column:
     return once(gram_hashes(text, gram), picked)
 
 
+def mark_hashes(marks: Column) -> Column:
+    """The hashes of a fingerprint in text order, without their places."""
+    return F.transform(marks, lambda m: m["hash"])
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Share of the distinct hashes of two fingerprints that are in both; 1 for two empty ones."""
-    hashes = lambda marks: F.transform(marks, lambda m: m["hash"])
-    union = F.size(F.array_union(hashes(a), hashes(b)))
-    return F.when(union > 0, F.size(F.array_intersect(hashes(a), hashes(b))) / union).otherwise(F.lit(1.0))
+    union = F.size(F.array_union(a, b))
+    return F.when(union > 0, F.size(F.array_intersect(a, b)) / union).otherwise(F.lit(1.0))
 
 
-def fingerprint_text(marks: Column) -> Column:
-    """The hashes of a fingerprint in text order, in hexadecimal."""
-    return F.array_join(F.transform(marks, lambda m: F.lower(F.hex(m["hash"]))), " ")
+def fingerprint_text(hashes: Column) -> Column:
+    """The hashes of a fingerprint in hexadecimal."""
+    return F.array_join(F.transform(hashes, lambda h: F.lower(F.hex(h))), " ")
