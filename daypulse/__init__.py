@@ -7,7 +7,7 @@ reports active devices per day and hour against the previous day, and runs
 token/term document searches with sorting, paging and highlighting.
 
 Every job is a DataFrame plan: built-in column functions, aggregates,
-joins and windows, with no Python UDFs in the hot path.
+joins and windows. Only streaming dedups combine rows in Python first.
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
