@@ -8,10 +8,9 @@ that share a band are candidates. With 40 bands of 6 values, a pair that overlap
 A band that thousands share would give millions of pairs, so links are found in
 two passes. First each class meets only the most central class of each of its
 bands. Linked classes then form components, and inside a component no further link
-matters. The second pass takes the pairs that share a band across components, less
-those that cannot reach the threshold: what two sets share is at most what they share
-with the central class, plus what each has besides it that occurs in a third set or in
-the other. Every link is confirmed on the full sets.
+matters. The second pass takes the documents whose bands still hold several
+components. Two linked sets share at least one of their rarest shingles, so those
+from different components that do are compared. Every link is confirmed on the full sets.
 
 Results: null and empty texts are linked with nothing; rows that share a
 ``doc_id`` are one document, with one of their texts compared; rows without a
@@ -25,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daypulse.llm.hashing import mixed
@@ -80,13 +79,35 @@ def overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                          F.size(F.array_intersect("of_a", "of_b")).alias("shared")))
 
 
-def with_shared_besides(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """``rows`` with ``besides``: shingles that another document of ``rows`` has too, but not its band's central class."""
-    shingles = sets.join(rows.select("doc_id").distinct(), "doc_id").select("doc_id", F.explode("shingles").alias("shingle"))
-    alone = (shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-                     .groupBy("doc_id").agg(F.count("*").alias("alone")))
-    return rows.join(alone, "doc_id", "left").withColumn(
-        "besides", F.greatest(F.col("n_shingles") - F.coalesce("alone", F.lit(0)) - F.col("with_hub"), F.lit(0)))
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, ``size``, ``shingle`` and how many shingles are ``left`` from it on, for the rarest of each set.
+
+    A linked set holds at least ``percent`` of a document's shingles. So of one more
+    than the others, taken in one order for all sets, two linked sets share at least one.
+    """
+    each = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    met = each.groupBy("shingle").agg(F.count("*").alias("met"))
+    ranked = each.join(met, "shingle").withColumn("rank", F.row_number().over(Window.partitionBy("doc_id").orderBy("met", "shingle")))
+    return ranked.where((F.col("rank") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1) & (F.col("met") > 1)) \
+                 .select("doc_id", "size", "shingle", (F.col("size") - F.col("rank") + 1).alias("left"))
+
+
+def pairs_across(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a`` < ``b``) of documents from different components that share a ``shingle``.
+
+    The component that a shingle occurs in most never meets itself, however large it is. From the rarest
+    shingle that two sets share, either has as many ``left`` as they share in all; pairs with too few are left out.
+    """
+    sizes = rows.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    main = (sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("n"))
+                 .where("n > 1").drop("n"))
+    mixed_rows = staged(rows.join(main, "shingle"), "mixed-shingles")
+    a, b = (mixed_rows.select("shingle", "main", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "component", "size", "left")))
+            for side in "ab")
+    met = a.where("component_a != main").drop("main").join(b.drop("main"), "shingle").where(
+        (F.col("component_a") != F.col("component_b"))
+        & linked(F.least("left_a", "left_b"), F.col("size_a"), F.col("size_b"), percent))
+    return met.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
 
 
 def linked(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
@@ -129,7 +150,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     copies = (comparable.join(classes.where("last > head"), "digest").where("doc_id > head")
                         .select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
     heads = classes.groupBy(F.col("head").alias("doc_id")).agg(F.min("digest").alias("digest"))
-    bands = (comparable.join(heads, ["doc_id", "digest"]).select("doc_id", F.explode("bands").alias("band"), "n_shingles").distinct())
+    bands = (comparable.join(heads, ["doc_id", "digest"]).select("doc_id", F.explode("bands").alias("band")).distinct())
     bands = staged(bands, "bands")
     met = bands.groupBy("band").agg(F.count("*").alias("met")).where("met > 1")
     shared = staged(bands.join(met, "band"), "shared-bands")
@@ -146,19 +167,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     first = measured.where(enough).select("a", "b")
     groups = components(first)
 
-    to_hub = measured.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), F.col("shared").alias("with_hub"))
-    placed = (members.join(to_hub, ["doc_id", "hub"], "left").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                     .select("band", "doc_id", "n_shingles", F.coalesce("with_hub", "n_shingles").alias("with_hub"),
-                             F.coalesce("component", "doc_id").alias("component")))
+    placed = (members.select("band", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                     .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_bands = staged(with_shared_besides(placed.join(split.select("band"), "band"), sets), "open-bands")
-    a, b = (open_bands.select("band", *(F.col(c).alias(f"{c}_{side}") for c in (
-        "doc_id", "n_shingles", "with_hub", "besides", "component"))) for side in "ab")
-    most = F.least("with_hub_a", "with_hub_b") + F.least("besides_a", "besides_b")
-    across = (a.join(b, (a["band"] == b["band"]) & (F.col("doc_id_a") < F.col("doc_id_b"))
-                     & (F.col("component_a") != F.col("component_b"))
-                     & linked(most, F.col("n_shingles_a"), F.col("n_shingles_b"), percent))
-               .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+    unsettled = staged(placed.join(split.select("band"), "band").select("doc_id", "component").distinct(), "unsettled")
+    rare = rarest_shingles(sets.join(unsettled.select("doc_id"), "doc_id"), percent)
+    across = pairs_across(rare.join(unsettled, "doc_id"), percent)
     met_hub = measured.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     second = overlap(across.join(met_hub, ["a", "b"], "left_anti"), sets).where(enough).select("a", "b")
     found = components(copies.unionByName(first).unionByName(second))
