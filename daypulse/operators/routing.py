@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from daypulse import schemas
 from daypulse.functions import jsonlog, timecols
 from daypulse.operators.parsing import _OBJ, _P, device_columns, with_parsed
+from daypulse.operators.upsert import path_exists
 
 ARCHIVE_COLUMNS = ["line_id", "received_at", "value", "ingest_dt"]
 
@@ -62,12 +63,7 @@ def archive_new_lines(spark: SparkSession, lines: DataFrame, archive_dir: str) -
     archive already holds for their day are skipped, so re-running over the
     same lines adds no second copy.
     """
-    staged = with_ingest_day(lines).select(*ARCHIVE_COLUMNS)
-    existing = _existing_archive(spark, archive_dir)
-    if existing is not None:
-        days = [r["ingest_dt"] for r in staged.select("ingest_dt").distinct().collect()]
-        held = existing.where(F.col("ingest_dt").isin(days)).select("ingest_dt", "line_id")
-        staged = staged.join(held, ["ingest_dt", "line_id"], "left_anti")
+    staged = unwritten_lines(spark, with_ingest_day(lines).select(*ARCHIVE_COLUMNS), archive_dir)
     # Lines arrive in time order, so each input split spans few days and
     # writes few files: no shuffle of the raw lines is needed to cluster them.
     staged.write.mode("append").partitionBy("ingest_dt").parquet(archive_dir)
@@ -86,19 +82,21 @@ def read_routes(spark: SparkSession, routes_dir: str) -> DataFrame:
     return spark.read.schema(ROUTES_SCHEMA).parquet(routes_dir)
 
 
-def _existing_archive(spark: SparkSession, archive_dir: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(archive_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return read_archive(spark, archive_dir) if fs.exists(path) else None
+def unwritten_lines(spark: SparkSession, lines: DataFrame, written_dir: str) -> DataFrame:
+    """``lines`` whose ``line_id`` the table in ``written_dir`` lacks for their arrival day."""
+    if not path_exists(spark, written_dir):
+        return lines
+    days = [r["ingest_dt"] for r in lines.select("ingest_dt").distinct().collect()]
+    held = spark.read.schema("line_id bigint, ingest_dt string").parquet(written_dir).where(F.col("ingest_dt").isin(days))
+    return lines.join(held, ["ingest_dt", "line_id"], "left_anti")
 
 
-def write_routes(lines: DataFrame, routes_dir: str) -> None:
+def write_routes(spark: SparkSession, lines: DataFrame, routes_dir: str) -> None:
     """Write each line under its route: ``route=start`` and ``route=event``
     are the two topic outputs, ``route=rejected`` is a quarantine that feeds
-    no topic. One parse and one pass over the lines.
+    no topic. One parse and one pass over the lines; those routed before are skipped.
     """
-    r = routed(with_ingest_day(lines)).select("line_id", "received_at", "value", "ingest_dt", "route")
+    r = routed(unwritten_lines(spark, with_ingest_day(lines), routes_dir)).select("line_id", "received_at", "value", "ingest_dt", "route")
     r.write.mode("append").partitionBy("route").parquet(routes_dir)
 
 

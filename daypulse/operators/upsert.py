@@ -45,35 +45,42 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def partition_values(spark: SparkSession, store_dir: str, partition_col: str) -> list[str]:
-    """Values of ``partition_col`` that have a folder in the store."""
-    p, fs = _fs(spark, store_dir)
-    if not fs.exists(p):
-        return []
-    prefix = f"{partition_col}="
-    names = [status.getPath().getName() for status in fs.listStatus(p)]
-    return [n[len(prefix):] for n in names if n.startswith(prefix)]
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return fs.exists(p)
 
 
 @contextlib.contextmanager
-def writer_lock(spark: SparkSession, store_dir: str):
-    """Hold ``<store>._lock`` while writing; a second writer fails fast."""
+def writer_lock(spark: SparkSession, store_dir: str, owner: str = ""):
+    """Hold ``<store>._lock`` while writing; a second writer fails fast.
+
+    The lock names its ``owner``. A stream that was killed while it wrote takes its
+    own lock back when it restarts; a lock without an owner is never taken over.
+    """
     p, fs = _fs(spark, store_dir.rstrip("/") + "._lock")
-    if not fs.createNewFile(p):
+    if not fs.createNewFile(p) and not (owner and _lock_owner(p, fs) == owner):
         raise RuntimeError(f"another writer holds {store_dir}")
     try:
+        named = fs.create(p, True)
+        named.writeUTF(owner)
+        named.close()
         yield
     finally:
         fs.delete(p, False)
 
 
+def _lock_owner(p, fs) -> str:
+    if fs.getFileStatus(p).getLen() == 0:
+        return ""  # its writer was killed before it could sign
+    lock = fs.open(p)
+    try:
+        return lock.readUTF()
+    finally:
+        lock.close()
+
+
 def replace_partitions(spark: SparkSession, new_rows: DataFrame, store_dir: str,
-                       partition_col: str, key: list[str], schema) -> None:
+                       partition_col: str, key: list[str], schema, owner: str = "") -> None:
     """Merge ``new_rows`` into a partitioned store, replacing rows by ``key``.
 
     Only partitions holding new rows are read and rewritten; other
@@ -84,7 +91,8 @@ def replace_partitions(spark: SparkSession, new_rows: DataFrame, store_dir: str,
     new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not new_rows.isEmpty():
-            _merge_into(spark, new_rows, store_dir, partition_col, key, schema)
+            with writer_lock(spark, store_dir, owner):
+                _merge_into(spark, new_rows, store_dir, partition_col, key, schema)
     finally:
         new_rows.unpersist()
 
@@ -92,16 +100,21 @@ def replace_partitions(spark: SparkSession, new_rows: DataFrame, store_dir: str,
 def _merge_into(spark: SparkSession, new_rows: DataFrame, store_dir: str,
                 partition_col: str, key: list[str], schema) -> None:
     columns = [f.name for f in schema.fields]
-    with writer_lock(spark, store_dir):
-        merged = new_rows.select(*columns)
-        if path_exists(spark, store_dir):
-            touched = [r[0] for r in new_rows.select(partition_col).distinct().collect()]
-            old = spark.read.schema(schema).parquet(store_dir).where(F.col(partition_col).isin(touched))
-            merged = old.join(new_rows.select(*key), key, "left_anti").select(*columns).unionByName(merged)
-        staging = f"{shared_dir(spark)}/staging-{uuid.uuid4().hex[:12]}"
-        clustered(merged, partition_col).write.partitionBy(partition_col).parquet(staging)
-        staged = spark.read.schema(schema).parquet(staging).select(*columns)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(partition_col).parquet(store_dir))
-        p, fs = _fs(spark, staging)
-        fs.delete(p, True)
+    merged = new_rows.select(*columns)
+    if path_exists(spark, store_dir):
+        touched = [r[0] for r in new_rows.select(partition_col).distinct().collect()]
+        old = spark.read.schema(schema).parquet(store_dir).where(F.col(partition_col).isin(touched))
+        merged = old.join(new_rows.select(*key), key, "left_anti").select(*columns).unionByName(merged)
+    swap_partitions(spark, merged, store_dir, partition_col, schema)
+
+
+def swap_partitions(spark: SparkSession, rows: DataFrame, store_dir: str, partition_col: str, schema) -> None:
+    """Put ``rows`` in place of the partitions they belong to; the caller holds the store's lock."""
+    columns = [f.name for f in schema.fields]
+    staging = f"{shared_dir(spark)}/staging-{uuid.uuid4().hex[:12]}"
+    clustered(rows.select(*columns), partition_col).write.partitionBy(partition_col).parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging).select(*columns)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(partition_col).parquet(store_dir))
+    p, fs = _fs(spark, staging)
+    fs.delete(p, True)

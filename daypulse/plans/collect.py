@@ -68,7 +68,7 @@ def log_collect(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     out = out_dir or run_dir(spark, "log-collect")
     lines = read_table(spark, tables_dir, "log_lines")
     routing.archive_new_lines(spark, lines, f"{out}/archive")
-    routing.write_routes(lines, f"{out}/routes")
+    routing.write_routes(spark, lines, f"{out}/routes")
     return routing.read_routes(spark, f"{out}/routes").select("line_id", "ingest_dt", "route")
 
 

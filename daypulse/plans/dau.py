@@ -194,17 +194,21 @@ def late_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "lines", "devices"))
 
 
-def future_ts_guard(spark: SparkSession, tables_dir: str, ahead: str = "24 hours") -> DataFrame:
+def future_ts_guard(spark: SparkSession, tables_dir: str, ahead: str = "24 hours", out_dir: str | None = None) -> DataFrame:
     """Valid start-up lines whose event time is more than ``ahead`` past arrival.
 
     Such lines must be held back before an event-time dedup: one of them
-    would move the watermark days ahead and close open days early.
+    would move the watermark days ahead and close open days early. They are
+    written to the quarantine ``future/``, each line once however often this runs; the quarantine is returned.
     """
+    held = f"{out_dir or run_dir(spark, 'future-lines')}/future"
     valid = _valid_start_lines(spark, tables_dir)
     event_time = F.timestamp_millis(F.col("ts"))
     bound = F.col("received_at") + F.expr(f"INTERVAL '{ahead}'")
-    return (valid.where(event_time > bound)
-                 .select("line_id", "received_at", event_time.alias("event_time"), "ts"))
+    ahead_of_time = routing.with_ingest_day(valid.where(event_time > bound)).select(
+        "line_id", "received_at", event_time.alias("event_time"), "ts", "ingest_dt")
+    routing.unwritten_lines(spark, ahead_of_time, held).write.mode("append").partitionBy("ingest_dt").parquet(held)
+    return spark.read.schema(ahead_of_time.schema).parquet(held).drop("ingest_dt")
 
 
 def dau_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

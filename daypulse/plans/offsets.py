@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daypulse import schemas
 from daypulse.operators import offsets, upsert
@@ -97,3 +98,36 @@ UNION ALL
 SELECT 'app_start', 'daily_devices', coalesce(m.partition, o.partition), coalesce(m.next_offset, o.next_offset)
 FROM moved m FULL OUTER JOIN ours o ON o.partition = m.partition
 """
+
+
+def stream_start_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and consumer group, the JSON document from which a live stream of the topic resumes.
+
+    It names every partition with its saved position, or -2 (earliest) where the group has none,
+    and is what ``sources.streams.topic_kafka_stream`` takes as ``starting_offsets``.
+    """
+    saved = read_table(spark, tables_dir, "read_positions").select("topic", "group_id", "partition", "next_offset")
+    known = read_table(spark, tables_dir, "topic_records").select("topic", "partition").distinct()
+    unsaved = saved.select("topic", "group_id").distinct().join(known, "topic") \
+                   .select("topic", "group_id", "partition", F.lit(None).cast("bigint").alias("next_offset"))
+    starts = saved.unionByName(unsaved).groupBy("topic", "group_id", "partition").agg(
+        F.coalesce(F.max("next_offset"), F.lit(-2)).alias("next_offset"))
+    in_order = F.sort_array(F.collect_list(F.struct("partition", "next_offset")))
+    by_partition = F.map_from_entries(F.transform(in_order, lambda p: F.struct(p["partition"].cast("string"), p["next_offset"])))
+    return starts.groupBy("topic", "group_id").agg(by_partition.alias("starts")) \
+                 .select("topic", "group_id", F.to_json(F.create_map("topic", "starts")).alias("start"))
+
+
+START_DOCUMENTS_SQL = """
+WITH named AS (
+  SELECT topic, group_id, partition, next_offset FROM read_positions
+  UNION ALL
+  SELECT g.topic, g.group_id, r.partition, NULL
+  FROM (SELECT DISTINCT topic, group_id FROM read_positions) g JOIN (SELECT DISTINCT topic, partition FROM topic_records) r USING (topic)
+), starts AS (
+  SELECT topic, group_id, partition, coalesce(max(next_offset), -2) AS n FROM named GROUP BY ALL
+)
+SELECT topic, group_id,
+       '{' || CAST(to_json(topic) AS VARCHAR) || ':{' || string_agg('"' || partition || '":' || n, ',' ORDER BY partition) || '}}' AS start
+FROM starts GROUP BY topic, group_id
+"""

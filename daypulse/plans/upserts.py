@@ -30,25 +30,36 @@ def with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
     return rows.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
 
 
-def merge_changes(spark: SparkSession, changes: DataFrame, store_dir: str, buckets: int = 64) -> None:
+def merge_changes(spark: SparkSession, changes: DataFrame, store_dir: str, buckets: int = 64,
+                  owner: str = "") -> None:
     """Merge a set of change batches into the store at ``store_dir``.
 
     Only the hash buckets holding changed ids are read and rewritten, so a
     batch touching k buckets rewrites about k / ``buckets`` of the store.
     Size ``buckets`` with the store (about one per gigabyte) so that small
-    batches rewrite little; it must stay the same for the life of a store.
+    batches rewrite little; it is recorded beside the store and must stay the same for its life.
+    ``owner`` names a stream that may take back the lock it left when it was killed.
     """
-    held = [int(v) for v in upsert.partition_values(spark, store_dir, "bucket")]
-    if held and max(held) >= buckets:
-        raise ValueError(f"the store at {store_dir} was written with more than {buckets} buckets")
     latest = with_bucket(upsert.last_per_key(changes, ["id"], VERSION, VALUES), buckets).persist()
     try:
         if not latest.isEmpty():
-            _merge_latest(spark, latest, store_dir, buckets)
+            # Versions are compared under the lock, so that no other writer changes them in between.
+            with upsert.writer_lock(spark, store_dir, owner):
+                _check_buckets(spark, store_dir, buckets)
+                _merge_latest(spark, latest, store_dir, buckets)
     finally:
         latest.unpersist()
 
 
+def _check_buckets(spark: SparkSession, store_dir: str, buckets: int) -> None:
+    record = store_dir.rstrip("/") + "._buckets"
+    if not upsert.path_exists(spark, f"{record}/_SUCCESS"):
+        spark.range(1).select(F.lit(str(buckets))).write.mode("overwrite").text(record)
+    written = int(spark.read.text(record).first()[0])
+    if written != buckets:
+        raise ValueError(f"the store at {store_dir} was written with {written} buckets, not {buckets}")
+
+
 def _merge_latest(spark: SparkSession, latest: DataFrame, store_dir: str, buckets: int) -> None:
     if upsert.path_exists(spark, store_dir):
         touched = [r[0] for r in latest.select("bucket").distinct().collect()]
@@ -56,7 +67,7 @@ def _merge_latest(spark: SparkSession, latest: DataFrame, store_dir: str, bucket
         # The newer of stored and incoming version wins per id.
         latest = with_bucket(upsert.last_per_key(stored.unionByName(latest).drop("bucket"), ["id"], VERSION, VALUES),
                              buckets)
-    upsert.replace_partitions(spark, latest, store_dir, "bucket", ["bucket", "id"], STORE_SCHEMA)
+    upsert.swap_partitions(spark, latest, store_dir, "bucket", STORE_SCHEMA)
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:

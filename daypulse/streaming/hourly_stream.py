@@ -28,7 +28,7 @@ def start_hourly_stream(spark: SparkSession, table_dir: str, hourly_dir: str, ch
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         upsert.replace_partitions(batch.sparkSession, batch.select("dt", "hr", "devices"), hourly_dir,
-                                  "dt", ["dt", "hr"], HOURLY)
+                                  "dt", ["dt", "hr"], HOURLY, owner=checkpoint_dir)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(replace)
               .option("checkpointLocation", checkpoint_dir))

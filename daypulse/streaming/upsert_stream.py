@@ -14,9 +14,9 @@ from daypulse.plans import upserts
 
 
 def start_upsert_stream(changes: DataFrame, store_dir: str, checkpoint_dir: str,
-                        trigger: str = "5 seconds") -> StreamingQuery:
+                        trigger: str = "5 seconds", buckets: int = 64) -> StreamingQuery:
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upserts.merge_changes(batch.sparkSession, batch, store_dir)
+        upserts.merge_changes(batch.sparkSession, batch, store_dir, buckets, owner=checkpoint_dir)
 
     writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if trigger == "available_now" else writer.trigger(processingTime=trigger)

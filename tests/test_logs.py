@@ -31,8 +31,9 @@ ROUTES = [
 def test_routes_of_hand_made_lines(spark, tmp_dir):
     rows = [(i, T0, v) for i, (v, _) in enumerate(ROUTES)]
     write_table(spark, tmp_dir, "log_lines", rows)
-    got = {r["line_id"]: r["route"] for r in collect.log_collect(spark, tmp_dir, f"{tmp_dir}/out").collect()}
-    assert got == {i: route for i, (_, route) in enumerate(ROUTES)}
+    for _ in range(2):  # collecting the same lines again adds none
+        got = sorted((r["line_id"], r["route"]) for r in collect.log_collect(spark, tmp_dir, f"{tmp_dir}/out").collect())
+        assert got == [(i, route) for i, (_, route) in enumerate(ROUTES)]
 
 
 def test_archive_keeps_values_byte_for_byte_and_once(spark, tmp_dir):
@@ -164,7 +165,8 @@ def test_future_lines_are_held_back(spark, tmp_dir):
              (1, T0, f'{{"common":{{"mid":"a"}},"start":{{}},"ts":{ahead + 1}}}'),
              (2, T0, f'{{"common":{{"mid":"a"}},"start":"","ts":{ahead + 1}}}')]
     write_table(spark, tmp_dir, "log_lines", lines)
-    assert [r["line_id"] for r in dau.future_ts_guard(spark, tmp_dir).collect()] == [1]
+    for _ in range(2):
+        assert [r["line_id"] for r in dau.future_ts_guard(spark, tmp_dir, out_dir=f"{tmp_dir}/held").collect()] == [1]
 
 
 def test_start_event_and_rejected_sum_to_lines(spark, data_root):

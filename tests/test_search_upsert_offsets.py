@@ -2,6 +2,7 @@
 
 import pytest
 
+from daypulse.operators import upsert
 from daypulse.plans import dau, offsets, search, upserts
 from tests.helpers import start_log, topic_rows, write_table
 
@@ -138,8 +139,6 @@ def test_offsets_resume_and_commit(spark, tmp_dir):
 def test_partition_replace_works_for_any_keyed_schema(spark, tmp_dir):
     from pyspark.sql import types as T
 
-    from daypulse.operators import upsert
-
     schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("score", T.LongType()),
                            T.StructField("part", T.StringType())])
     store = f"{tmp_dir}/docs"
@@ -156,12 +155,26 @@ def test_keyed_store_refuses_a_different_bucket_count(spark, tmp_dir):
                                     "id string, ip string, method string, batch_id bigint, pos bigint")
     store = f"{tmp_dir}/store"
     upserts.merge_changes(spark, changes, store, buckets=16)
-    with pytest.raises(ValueError):
-        upserts.merge_changes(spark, changes, store, buckets=4)
+    for other in (4, 64):
+        with pytest.raises(ValueError):
+            upserts.merge_changes(spark, changes, store, buckets=other)
     upserts.merge_changes(spark, changes, store, buckets=16)
     assert upserts.read_store(spark, store).count() == 50
 
 
+def test_only_its_own_stream_takes_a_leftover_lock_back(spark, tmp_dir):
+    changes = spark.createDataFrame([("k", "ip", "get", 1, 0)], "id string, ip string, method string, batch_id bigint, pos bigint")
+    store = f"{tmp_dir}/store"
+    killed = upsert.writer_lock(spark, store, "stream-a")
+    killed.__enter__()
+    for owner in ("", "stream-b"):
+        with pytest.raises(RuntimeError):
+            upserts.merge_changes(spark, changes, store, owner=owner)
+    upserts.merge_changes(spark, changes, store, owner="stream-a")
+    upserts.merge_changes(spark, changes, store)
+    assert upserts.read_store(spark, store).count() == 1
+
+
 def test_each_commit_starts_where_the_last_one_ended(spark, tmp_dir):
     write_table(spark, tmp_dir, "read_positions", [("app_start", "daily_devices", 0, 0), ("app_event", "other", 1, 5)])
     values = [start_log(d, 1710000000000) for d in "abc"]
