@@ -95,13 +95,16 @@ def next_day_retention(rows: DataFrame) -> DataFrame:
     """Per day: devices active that day and how many were active the next day.
 
     The distinct (dt, mid) pairs meet themselves shifted by one day in an
-    equi-join on (dt, mid); both sides are one row per device-day.
+    equi-join on (dt, mid); both sides are one row per device-day. What follows the
+    last stored day isn't known yet, so its figures are null.
     """
     pairs = rows.select("dt", "mid").distinct()
     following = pairs.select(timecols.day_before(F.col("dt")).alias("dt"), "mid", F.lit(1).alias("_next"))
     joined = pairs.join(following, ["dt", "mid"], "left")
+    last_day = F.max("dt").over(Window.partitionBy())  # over one row per day
     return (joined.groupBy("dt")
                   .agg(F.count("*").alias("devices"), F.count("_next").alias("retained"))
+                  .withColumn("retained", F.when(F.col("dt") < last_day, F.col("retained")))
                   .select("dt", "devices", "retained",
                           F.round(F.col("retained") / F.col("devices"), 6).alias("retention")))
 

@@ -115,13 +115,14 @@ SELECT dt, count(*) AS new_devices FROM (SELECT mid, min(dt) AS dt FROM dau_docs
 
 
 def dau_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-day retention: devices of ``dt`` also active on the day after."""
+    """Next-day retention: devices of ``dt`` also active on the day after; null for the last stored day."""
     return aggregates.next_day_retention(_store(spark, tables_dir))
 
 
 NEXT_DAY_RETENTION_SQL = """
 WITH pairs AS (SELECT DISTINCT dt, mid FROM dau_docs)
-SELECT p.dt, count(*) AS devices, count(n.mid) AS retained, round(count(n.mid) / count(*), 6) AS retention
+SELECT p.dt, count(*) AS devices, CASE WHEN p.dt < (SELECT max(dt) FROM pairs) THEN count(n.mid) END AS retained,
+       CASE WHEN p.dt < (SELECT max(dt) FROM pairs) THEN round(count(n.mid) / count(*), 6) END AS retention
 FROM pairs p LEFT JOIN pairs n
   ON n.mid = p.mid AND n.dt = strftime(CAST(p.dt AS DATE) + INTERVAL 1 DAY, '%Y-%m-%d')
 GROUP BY p.dt

@@ -95,7 +95,7 @@ def test_new_devices_and_retention(spark, store):
     new = {r["dt"]: r["new_devices"] for r in reports.new_devices_by_day(spark, store).collect()}
     assert new == {"2020-02-29": 1, "2020-03-01": 2}
     kept = {r["dt"]: (r["devices"], r["retained"], r["retention"]) for r in reports.dau_retention(spark, store).collect()}
-    assert kept == {"2020-02-29": (1, 1, 1.0), "2020-03-01": (3, 0, 0.0)}
+    assert kept == {"2020-02-29": (1, 1, 1.0), "2020-03-01": (3, None, None)}
 
 
 def test_only_invalid_requests_give_no_answers(spark, tmp_dir):
