@@ -91,11 +91,25 @@ def test_replayed_batch_appends_nothing(spark, tmp_dir):
 def test_watermark_closes_days_and_drops_too_late_rows(spark, tmp_dir):
     out = f"{tmp_dir}/out"
     _run_batches(spark, tmp_dir, lambda rec: watermark_dedup.start_watermark_stream(rec, out, f"{out}/_ck", "available_now"))
-    rows = spark.read.schema(schemas.DAU_ROW).parquet(f"{out}/dau").collect()
+    rows = watermark_dedup.read_days(spark, out).collect()
     assert _totals(rows) == {"2020-04-01": 3, "2020-04-02": 2, "2020-04-03": 1}
     assert "d" not in {r["mid"] for r in rows}
 
 
+def test_rows_ahead_of_time_are_held_and_close_no_day(spark, tmp_dir):
+    landing, out = f"{tmp_dir}/landing", f"{tmp_dir}/out"
+    os.makedirs(landing)
+    # Event times decades ahead, made up for the test.
+    for i, rows in enumerate([[("a", 1, "10:00"), ("far", 40000, "10:00")], [("b", 1, "11:00"), ("far", 40000, "12:00")]]):
+        table = pa.table({"topic": ["app_start"] * 2, "partition": pa.array([0, 0], pa.int32()), "offset": pa.array([2 * i, 2 * i + 1]),
+                          "value": [start_log(mid, _ts(1, t) + (day - 1) * 86_400_000) for mid, day, t in rows]})
+        pq.write_table(table, f"{landing}/batch-{i}.parquet")
+        records = streams.topic_file_stream(spark, landing, max_files_per_trigger=1)
+        watermark_dedup.start_watermark_stream(records, out, f"{out}/_ck", "available_now").awaitTermination()
+    assert {r["mid"] for r in watermark_dedup.read_days(spark, out).collect()} == {"a", "b"}
+    assert [r["mid"] for r in watermark_dedup.read_days(spark, out, held=True).collect()] == ["far"]
+
+
 def test_state_expires_after_idle_time(spark, tmp_dir):
     landing, out = f"{tmp_dir}/landing", f"{tmp_dir}/out"
     os.makedirs(landing)
@@ -186,22 +200,6 @@ def test_stream_starts_from_saved_positions(spark, data_root, tmp_dir):
     assert sum(m["records"] for m in metrics) == sum(r["records"] for r in resumed)
 
 
-def test_far_future_rows_are_quarantined_not_lost(spark, tmp_dir):
-    landing, out = f"{tmp_dir}/landing", f"{tmp_dir}/out"
-    os.makedirs(landing)
-    _land(landing, 0, [("a", 1, "10:00"), ("b", 2, "11:00")], 0)
-    # A made-up device clock set to the year 2100.
-    far = json.dumps({"common": {"mid": "clock"}, "ts": 4102444800000})
-    pq.write_table(pa.table({"topic": ["app_start"], "partition": pa.array([0], pa.int32()),
-                             "offset": pa.array([2], pa.int64()), "value": [far]}), f"{landing}/batch-001.parquet")
-    records = streams.topic_file_stream(spark, landing)
-    held = watermark_dedup.start_future_quarantine(records, out, f"{out}/_ck_future", "available_now")
-    watermark_dedup.start_watermark_stream(records, out, f"{out}/_ck", "available_now").awaitTermination()
-    held.awaitTermination()
-    assert sorted(r["mid"] for r in spark.read.parquet(f"{out}/dau").collect()) == ["a", "b"]
-    assert [r["mid"] for r in spark.read.parquet(f"{out}/future").collect()] == ["clock"]
-
-
 def test_expiry_stream_keeps_first_row_of_a_hot_device(spark, tmp_dir):
     landing, out = f"{tmp_dir}/landing", f"{tmp_dir}/out"
     os.makedirs(landing)
