@@ -33,24 +33,23 @@ def devices_per_hour(rows: DataFrame) -> DataFrame:
     return first_hour(rows).groupBy("dt", "hr").agg(F.count("*").alias("devices"))
 
 
-def beside_previous_day(hourly: DataFrame) -> DataFrame:
-    """Each day's hourly devices beside the same hour of the calendar day
-    before: (dt, prev_date, hr, today, yesterday).
+def hours_with_previous(hourly: DataFrame) -> DataFrame:
+    """Per day and hour, the devices of that day and of the calendar day before: (dt, hr, today, yesterday).
 
-    No self join: every (dt, hr, n) is emitted once as today for dt and once
-    as yesterday for dt + 1, then summed; rows only for days that have
-    devices of their own. Input is already day x hour sized.
+    Every count goes out twice, once for its own day and once for the next, so ``hourly`` is
+    worked out once and joined with nothing. A day with devices only on the day before has rows too.
     """
-    today = hourly.select("dt", "hr", F.col("devices").alias("today"), F.lit(0).cast("bigint").alias("yesterday"))
-    shifted = hourly.select(timecols.next_day(F.col("dt")).alias("dt"), "hr",
-                            F.lit(0).cast("bigint").alias("today"), F.col("devices").alias("yesterday"))
-    both = (today.unionByName(shifted).groupBy("dt", "hr")
-                 .agg(F.sum("today").alias("today"), F.sum("yesterday").alias("yesterday")))
-    stored_days = hourly.select("dt").distinct()
-    return (both.join(stored_days, "dt", "left_semi")
-                .select("dt", timecols.day_before(F.col("dt")).alias("prev_date"), "hr",
-                        F.col("today").cast("bigint").alias("today"),
-                        F.col("yesterday").cast("bigint").alias("yesterday")))
+    none, devices = F.lit(0).cast("bigint"), F.col("devices")
+    entry = lambda day, today, yesterday: F.struct(day.alias("dt"), "hr", today.alias("today"), yesterday.alias("yesterday"))
+    both = hourly.select(F.inline(F.array(entry(F.col("dt"), devices, none), entry(timecols.next_day(F.col("dt")), none, devices))))
+    return both.groupBy("dt", "hr").agg(F.sum("today").alias("today"), F.sum("yesterday").alias("yesterday"))
+
+
+def beside_previous_day(hourly: DataFrame) -> DataFrame:
+    """Hours beside those of the day before, for days with devices of their own: (dt, prev_date, hr, today, yesterday)."""
+    busiest = F.max("today").over(Window.partitionBy("dt"))  # over at most 24 rows
+    return (hours_with_previous(hourly).withColumn("busiest", busiest).where("busiest > 0")
+                .select("dt", timecols.day_before(F.col("dt")).alias("prev_date"), "hr", "today", "yesterday"))
 
 
 def top_hours(hourly: DataFrame, n: int = 24) -> DataFrame:

@@ -7,10 +7,11 @@ devices a day has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypulse.functions import timecols
+from daypulse.operators import aggregates
 
 METRIC_ID, METRIC_NAME = "dau", "new_dau"
 
@@ -67,34 +68,23 @@ def total_answers(requests: DataFrame, per_day: DataFrame) -> DataFrame:
 def hour_answers(requests: DataFrame, hourly: DataFrame) -> DataFrame:
     """Valid hour requests x hour: today's and the previous day's devices.
 
-    Each request meets the hourly table twice (its date, the day before);
-    hours with devices on neither day give no row.
+    Hours with devices on neither day give no row.
     """
     valid = dated_requests(requests, "hour").where(F.col("valid")).select("request_id", "date", "prev_date")
-    today = (valid.join(hourly, valid["date"] == hourly["dt"])
-                  .select("request_id", "date", "prev_date", "hr",
-                          F.col("devices").alias("today"), F.lit(0).cast("bigint").alias("yesterday")))
-    before = (valid.join(hourly, valid["prev_date"] == hourly["dt"])
-                   .select("request_id", "date", "prev_date", "hr",
-                           F.lit(0).cast("bigint").alias("today"), F.col("devices").alias("yesterday")))
-    return (today.unionByName(before).groupBy("request_id", "date", "prev_date", "hr")
-                 .agg(F.sum("today").cast("bigint").alias("today"),
-                      F.sum("yesterday").cast("bigint").alias("yesterday")))
+    hours = aggregates.hours_with_previous(hourly).withColumnRenamed("dt", "date")
+    return valid.join(hours, "date").select("request_id", "date", "prev_date", "hr", "today", "yesterday")
 
 
-def hour_maps(hourly: DataFrame) -> DataFrame:
-    """Per day, the sparse hour -> devices map with hours ascending."""
-    entries = F.array_sort(F.collect_list(F.struct("hr", "devices")))
-    return hourly.groupBy("dt").agg(F.map_from_entries(entries).alias("hours"))
+def hour_map(devices: str) -> Column:
+    """The sparse hour -> devices map of a day's rows, with hours ascending."""
+    entries = F.array_sort(F.collect_list(F.when(F.col(devices) > 0, F.struct("hr", devices))))
+    return F.map_from_entries(entries).alias(devices)
 
 
 def hour_documents(requests: DataFrame, hourly: DataFrame) -> DataFrame:
     """Valid hour requests as ``{"today":{..},"yesterday":{..}}`` documents."""
-    valid = dated_requests(requests, "hour").where(F.col("valid")).select("request_id", "date", "prev_date")
-    maps = hour_maps(hourly)
-    t, y = maps.alias("t"), maps.alias("y")
-    joined = (valid.join(t, F.col("date") == F.col("t.dt"), "left")
-                   .join(y, F.col("prev_date") == F.col("y.dt"), "left"))
-    doc = F.struct(F.coalesce(F.col("t.hours"), _empty_hours()).alias("today"),
-                   F.coalesce(F.col("y.hours"), _empty_hours()).alias("yesterday"))
-    return joined.select("request_id", "date", F.to_json(doc).alias("json"))
+    valid = dated_requests(requests, "hour").where(F.col("valid")).select("request_id", "date")
+    maps = (aggregates.hours_with_previous(hourly).withColumnRenamed("dt", "date")
+                      .groupBy("date").agg(hour_map("today"), hour_map("yesterday")))
+    doc = F.struct(*(F.coalesce(F.col(c), _empty_hours()).alias(c) for c in ("today", "yesterday")))
+    return valid.join(maps, "date", "left").select("request_id", "date", F.to_json(doc).alias("json"))
