@@ -2,8 +2,9 @@
 
 import pytest
 
-from daypulse.operators import upsert
-from daypulse.plans import dau, offsets, search, upserts
+from daypulse.operators import upsert, versions
+from daypulse.plans import dau, offsets, search, store_care, upserts
+from tests.conftest import rows_of
 from tests.helpers import start_log, topic_rows, write_table
 
 MOVIES = [
@@ -184,3 +185,13 @@ def test_each_commit_starts_where_the_last_one_ended(spark, tmp_dir):
         assert sorted(tuple(r) for r in saved) == [("app_event", "other", 1, 5), ("app_start", "daily_devices", 0, upto)]
     stored = spark.read.parquet(f"{tmp_dir}/out/dau").collect()
     assert sorted(r["mid"] for r in stored) == ["a", "b", "c"]
+
+
+def test_repairing_a_repaired_store_changes_nothing(spark, data_root, tmp_dir):
+    first = store_care.dau_store_repair(spark, f"{data_root}/sf0.001", tmp_dir)
+    rows = rows_of(first.collect())
+    again = store_care.dau_store_repair(spark, f"{data_root}/sf0.001", tmp_dir)
+    assert versions.newest(spark, f"{tmp_dir}/store") == 2
+    assert rows_of(again.collect()) == rows
+    # A reader of the first version still sees all of it.
+    assert rows_of(first.collect()) == rows
