@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 JSON_TYPES = {"string": "^STRING", "integer": "^BIGINT", "number": "^(BIGINT|DOUBLE|DECIMAL)", "boolean": "^BOOLEAN",
               "object": "^OBJECT", "array": "^ARRAY"}
 
+# Strict JSON with strings of any length; the reader's own limit is 20 million characters.
+READ_JSON = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def argument_errors(arguments: Column, parameters: Column) -> Column:
     """What is wrong with ``arguments`` (map of JSON values) under ``parameters`` (name, type, required)."""
@@ -60,9 +63,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     known = tools.select(F.col("name").alias("tool"), "parameters")
     checked = linked.select("conv_id", "turn", "kind", "call_id", "name", "body", status.alias("status"), after.alias("place"))
     checked = checked.join(known, is_call & (F.col("name") == F.col("tool")), "left")
-    value = F.try_parse_json("body")
+    value = F.from_json("body", "variant", READ_JSON)
     is_object = F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
-    arguments = F.transform_values(F.from_json("body", "map<string, variant>"), lambda _, v: F.schema_of_variant(v))
+    arguments = F.transform_values(F.from_json("body", "map<string, variant>", READ_JSON), lambda _, v: F.schema_of_variant(v))
     errors = (F.when(~is_call, F.array().cast("array<string>"))
                .when(F.col("tool").isNull(), F.array(F.lit("unknown tool")))
                .when(~is_object, F.array(F.lit("arguments are no object")))
