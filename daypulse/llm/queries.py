@@ -58,7 +58,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that repeat passages of earlier ones: the removed spans and the text that stays."""
+    """Every document without the passages that repeat earlier ones, with the removed spans and the shorter repeats."""
     docs = table(spark, tables_dir, "documents")
     return repeats.without_passages(docs, repeats.repeated_passages(docs))
 

@@ -5,7 +5,8 @@ in lower case with single spaces. Units are grouped by digest over all
 documents. The occurrence in the lowest ``doc_id``, furthest to the front, is
 kept; later ones are marked with their original offsets. Marked units that
 follow one another form a passage, and passages of ``least_words`` words or
-more are removed. Shorter repeats, such as common phrases and notices, stay.
+more are removed. Shorter repeats, such as common phrases and notices, stay in
+the text and are listed with their offsets.
 
 Results: null and empty texts have no units; of repeated rows with one
 ``doc_id`` nothing tells the copies apart, so they keep the same parts; a null
@@ -50,7 +51,10 @@ UNIT_TYPES = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.bin
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
-    """Passages to remove: ``doc_id``, ``start``, ``end``, ``words`` and ``kept_in``, the first document that keeps part of it."""
+    """Repeated passages: ``doc_id``, ``start``, ``end``, ``words`` and ``kept_in``, the first document that keeps part of it.
+
+    Those that are ``long`` enough are to be removed.
+    """
     all_units = staged(units(docs), "text-units")
     place = F.struct("doc_id", "start")
     first = (all_units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -62,14 +66,18 @@ def repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
                      .groupBy("doc_id", "run")
                      .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
                           F.min("first.doc_id").alias("kept_in")))
-    return passages.where(F.col("words") >= least_words).drop("run")
+    return passages.withColumn("long", F.col("words") >= least_words).drop("run")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """The documents that ``passages`` names: ``doc_id``, the remaining ``text`` and the ``removed`` spans."""
-    spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kept_in"))).alias("removed"))
+    """Every document: ``doc_id``, the remaining ``text``, the ``removed`` spans and the shorter repeats that ``stay``."""
+    span = F.struct("start", "end", "kept_in")
+    spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.when(F.col("long"), span))).alias("removed"),
+                                           F.sort_array(F.collect_list(F.when(~F.col("long"), span))).alias("stay"))
+    found = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(spans, "doc_id", "left")
+    found = found.select("doc_id", "text", *(F.coalesce(c, F.array()).alias(c) for c in ("removed", "stay")))
     kept = F.zip_with(F.concat(F.array(F.lit(0)), F.transform("removed", lambda r: r["end"])),
                       F.concat(F.transform("removed", lambda r: r["start"]), F.array(F.length("text"))),
                       lambda a, b: F.substring("text", a + 1, b - a))
-    changed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(spans, "doc_id")
-    return changed.select("doc_id", F.array_join(kept, "").alias("text"), "removed")
+    text = F.when(F.size("removed") > 0, F.array_join(kept, "")).otherwise(F.col("text"))
+    return found.select("doc_id", text.alias("text"), "removed", "stay")
