@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daypulse.llm import decontamination, neardups, pieces, quality, repeats, secrets, suffixes, warc
+from daypulse.llm import codebooks, decontamination, importance, neardups, pieces, quality, repeats, secrets, setjoin, suffixes, warc
 from daypulse.session import run_dir
 from daypulse.sources.tables import table_path
 
@@ -90,3 +90,20 @@ def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = suffixes.without_repeats(table(spark, tables_dir, "documents"), length=400)
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An eight-part code for every embedding, with its error, that of its label and a digest of the codebooks."""
+    codes, books = codebooks.encode_vectors(table(spark, tables_dir, "embeddings"))
+    return codebooks.with_label_errors(codes).select("vec_id", "code", "error", "label_error",
+                                                     F.lit(codebooks.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight as text like the benchmark's, and the ranks of the tenth that is drawn by it."""
+    return importance.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by sets of four-word shingles that overlap by 85 percent or more."""
+    return setjoin.similar_sets(table(spark, tables_dir, "documents"))
