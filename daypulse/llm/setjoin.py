@@ -40,6 +40,8 @@ from daypulse.llm.staging import staged
 # Sets of more shingles are never joined by subsets; their number is out of reach.
 MOST_FOR_SUBSETS = 32
 TEXTS_AT_ONCE = 256
+# Central sets that every set of a list meets. More of them settle more of a large group at once.
+HUBS = 8
 
 
 def spare(size, percent: int):
@@ -152,8 +154,8 @@ def listed(sets: DataFrame, limit: int, percent: int) -> DataFrame:
 
 def list_links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that join all linked sets in ``lists``, directly or through others. ``sets`` has their ``shingles``."""
-    hubs = (lists.groupBy("shingle").agg(F.max(F.struct("weight", "doc_id", "size")).alias("hub"), F.count("*").alias("n"))
-                 .where("n > 1").select("shingle", F.col("hub.doc_id").alias("hub"), F.col("hub.size").alias("hub_size")))
+    hubs = (lists.groupBy("shingle", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS))).agg(F.max(F.struct("weight", "doc_id", "size")).alias("hub"))
+                 .select("shingle", F.col("hub.doc_id").alias("hub"), F.col("hub.size").alias("hub_size")))
     enough = F.greatest(F.lit(1), F.floor((100 - percent) * F.least("size", "hub_size") / 100))
     spokes = (lists.join(hubs, "shingle").where("doc_id != hub").groupBy("doc_id", "hub")
                    .agg(F.count("*").alias("shared"), F.first("size").alias("size"), F.first("hub_size").alias("hub_size"))
