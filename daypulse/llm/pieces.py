@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 LETTER = r"[^\W\d_]"
 ENCODED_SCHEMA = "doc_id bigint, ids binary, decoded string"
-# Remembered stretches per worker; the memory is dropped and refilled beyond it.
+# Remembered stretches per task; the memory is dropped and refilled beyond it.
 REMEMBERED = 200_000
 
 
@@ -151,6 +151,12 @@ class PieceEncoder:
         data = memoryview(laid.buffers()[2])
         return [self.begin + data[a:b] + self.end for a, b in zip(at, at[1:])]
 
+    def forget(self) -> None:
+        """Drops what was remembered and hands freed memory back to the system."""
+        for memory in (self.compatible, self.runs, self.words):
+            memory.clear()
+        pa.default_memory_pool().release_unused()
+
     def decode(self, ids: bytes) -> str:
         return self.processor.decode(np.frombuffer(ids, "<u4").tolist())
 
@@ -168,14 +174,18 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = encoder(model)
-        for batch in batches:
-            # A few hundred texts at a time keep the results of long ones small.
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                ids = pieces.encode(part.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(pieces.decode, ids), pa.string())],
-                    ["doc_id", "ids", "decoded"])
+        try:
+            for batch in batches:
+                # A few hundred texts at a time keep the results of long ones small.
+                for start in range(0, batch.num_rows, 256):
+                    part = batch.slice(start, 256)
+                    ids = pieces.encode(part.column("text").to_pylist())
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(pieces.decode, ids), pa.string())],
+                        ["doc_id", "ids", "decoded"])
+        finally:
+            # A worker process outlives its task and would hold the memory while other jobs run.
+            pieces.forget()
 
     rows = docs.selectExpr("cast(doc_id as bigint) doc_id", "text")
     return rows.mapInArrow(encode_batches, ENCODED_SCHEMA)
