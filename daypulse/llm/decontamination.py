@@ -8,7 +8,7 @@ placeholders say little, so their words must agree literally.
 
 Matches are put together by occurrence: windows at one distance between their
 places in document and item, or at nearby distances, as after an inserted word. An
-occurrence is a leak if it covers enough of the item's words and if
+occurrence is a leak if it covers half of the item's words and more than a common phrase, and if
 each value behind a placeholder is replaced by the same other value throughout.
 
 Results: null and empty texts match nothing; repeated documents are each reported
@@ -24,6 +24,8 @@ from daypulse.llm.columns import once
 from daypulse.llm.staging import staged
 
 WINDOW = 8
+# A phrase of one window is common language. That many words of an item, or all of a shorter one, must be found.
+LEAST_WORDS = 11
 TOKEN = r"[0-9]+(?:[.,][0-9]+)*|\p{L}[\p{L}\p{M}'’-]*[.!?]?"
 # Units of measure that a question can exchange along with its numbers.
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "miles", "mile", "g", "kg", "mg", "lb", "pounds", "ounces",
@@ -120,7 +122,7 @@ def occurrences(matches: DataFrame) -> DataFrame:
     placed = parts.select(*pair, "part_of", F.struct((-F.size("places")).alias("fewest"), "shift").alias("by"), F.explode("places").alias("place"))
     return (placed.groupBy(*pair, "part_of", "place").agg(F.min("by").alias("by"))
                   .groupBy(*pair, "part_of").agg(F.collect_list(F.struct("place", "by.shift")).alias("found"))
-                  .select("doc_id", "text_id", "item_id", (F.size("found") / F.col("item_size")).alias("share"), "found"))
+                  .select("doc_id", "text_id", "item_id", "item_size", (F.size("found") / F.col("item_size")).alias("share"), "found"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
@@ -141,7 +143,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5)
     rows = texts.select("doc_id", "text_id", codes(tokens(F.col("text"))).alias("codes"))
     matches = (windows(rows, lengths).drop("length").join(item_windows, "key")
                                      .withColumn("shift", F.col("at") - F.col("item_at")))
-    met = occurrences(staged(matches.drop("key", "at"), "benchmark-matches")).where(F.col("share") >= least_share)
+    met = occurrences(staged(matches.drop("key", "at"), "benchmark-matches")).where(
+        (F.col("share") >= least_share) & (F.size("found") >= F.least("item_size", F.lit(LEAST_WORDS))))
 
     slot = lambda m: F.get("slots", m["place"])
     values = F.transform(F.filter("found", lambda m: slot(m)["kind"] > 0), lambda m: F.struct(

@@ -95,8 +95,21 @@ def candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]]) -> Da
     return met.groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
 
 
-def marked(docs: DataFrame, row: Column, rules: tuple[Rule, ...]) -> DataFrame:
-    """``row`` of every row of ``docs`` with the ``spans`` found in its text, ordered by start, then by rule."""
+def masked_text(text: str, spans: list[tuple[int, int]], by: str) -> str:
+    """``text`` with ``by`` in place of the ``spans``, given in order; those that overlap are replaced together."""
+    gaps, end = [], 0
+    for start, stop in spans:
+        if start >= end:
+            gaps.append(text[end:start])
+        end = max(end, stop)
+    return by.join([*gaps, text[end:]])
+
+
+def marked(docs: DataFrame, row: Column, rules: tuple[Rule, ...], by: str | None = None) -> DataFrame:
+    """``row`` of every row of ``docs`` with the ``spans`` found in its text, ordered by start, then by rule.
+
+    With ``by`` there is also ``masked``, the text with ``by`` in place of its secrets.
+    """
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     everywhere = {kind for kind, query in queries.items() if frozenset() in query}
     indexed = {kind: query for kind, query in queries.items() if kind not in everywhere}
@@ -105,13 +118,17 @@ def marked(docs: DataFrame, row: Column, rules: tuple[Rule, ...]) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compiled = [(n, rule, re.compile(rule.pattern)) for n, rule in enumerate(rules)]
         for batch in batches:
-            spans = []
+            spans, masked = [], []
             for text, kinds in zip(batch.column("text").to_pylist(), batch.column("kinds").to_pylist()):
                 found = [(m.start(), n, m.end()) for n, rule, pattern in compiled
                          if rule.kind in everywhere or rule.kind in (kinds or ())
                          for m in pattern.finditer(text or "") if len(m[rule.group]) >= rule.least]
-                spans.append([{"kind": rules[n].kind, "start": start, "end": end} for start, n, end in sorted(found)])
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(spans, SPANS_ARROW)], ["row", "spans"])
+                found.sort()
+                spans.append([{"kind": rules[n].kind, "start": start, "end": end} for start, n, end in found])
+                if by is not None:
+                    masked.append(masked_text(text, [(start, end) for start, _, end in found], by) if found else text)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(spans, SPANS_ARROW), pa.array(masked or [None] * len(spans), pa.string())],
+                                             ["row", "spans", "masked"])
 
     if indexed:
         trigrams = sorted({t for query in indexed.values() for q in query for t in q})
@@ -120,7 +137,7 @@ def marked(docs: DataFrame, row: Column, rules: tuple[Rule, ...]) -> DataFrame:
         rows = rows.join(found, F.col("doc_id").eqNullSafe(F.col("candidate")), "left")
     else:
         rows = rows.withColumn("kinds", F.array().cast("array<string>"))
-    schema = T.StructType([rows.schema["row"], T.StructField("spans", SPANS)])
+    schema = T.StructType([rows.schema["row"], T.StructField("spans", SPANS), T.StructField("masked", T.StringType())])
     return rows.select("text", "kinds", "row").mapInArrow(search, schema)
 
 
@@ -139,13 +156,5 @@ def span_text(spans: Column) -> Column:
 
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, by: str = "[secret]") -> DataFrame:
     """``docs`` with ``by`` in place of every secret; secrets that overlap are replaced together."""
-    text, spans = F.col("row.text"), F.col("spans")
-    # A span starts a new gap only if it lies behind all spans before it.
-    reach = lambda i: F.coalesce(F.array_max(F.transform(F.slice(spans, 1, i), lambda s: s["end"])), F.lit(0))
-    gaps = F.transform(spans, lambda s, i: F.struct(reach(i).alias("start"), s["start"].alias("end"), (i == 0).alias("first")))
-    gaps = F.filter(gaps, lambda g: g["first"] | (g["end"] >= g["start"]))
-    before = F.transform(gaps, lambda g: F.substring(text, g["start"] + 1, g["end"] - g["start"]))
-    rest = F.substring(text, reach(F.size(spans)) + 1, F.length(text))
-    masked = F.when(F.size(spans) > 0, F.array_join(F.concat(before, F.array(rest)), by)).otherwise(text)
-    found = marked(docs, F.struct("*"), rules)
-    return found.select(*(masked.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    found = marked(docs, F.struct("*"), rules, by)
+    return found.select(*(F.col("masked" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns))
