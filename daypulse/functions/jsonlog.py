@@ -8,10 +8,11 @@ by name; everything else in a log is ignored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-from daypulse import schemas
+from pyspark.sql import types as T
 
 # Route labels of the collector.
 START, EVENT, REJECTED = "start", "event", "rejected"
@@ -19,21 +20,37 @@ START, EVENT, REJECTED = "start", "event", "rejected"
 # Reject reasons, in the order they are checked.
 MALFORMED, NO_COMMON, NO_MID, NO_TS, BAD_TS = "malformed", "no_common", "no_mid", "no_ts", "bad_ts"
 
+_NO_LIMIT = str(2**31 - 1)
+# Standard JSON without the reader's own limits on the length of texts and numbers and on nesting.
+STRICT_JSON = {"maxStringLen": _NO_LIMIT, "maxNumLen": _NO_LIMIT, "maxNestingDepth": _NO_LIMIT,
+               "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = uuid.uuid4().hex
+
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 # The event times that a timestamp in microseconds can hold, about 290,000 years either way.
 MIN_TS_MS, MAX_TS_MS = -9223372036854775, 9223372036854775
 
 
-def is_json_object(value: Column) -> Column:
-    """True when the text is one well-formed JSON object (not an array,
-    scalar, ``null``, blank or truncated text).
+def strict_parse(value: Column, schema: T.StructType) -> Column:
+    """``value`` read as one log of ``schema``; ``parsed_log`` and ``is_json_object`` take the result.
 
-    The key listing alone takes single quotes and text behind the object. A
-    strict parse of the text inside an array and inside an object refuses
-    both, and raw control characters and repeated member names too.
+    The text is read inside an array, with a mark behind it that no log can hold. Only one
+    well-formed value in front of the mark leaves an array of two, so truncated
+    text and anything behind the log show up in the same parse that gives its fields.
     """
-    wrapped = lambda before, after: F.try_parse_json(F.concat(F.lit(before), value, F.lit(after))).isNotNull()
-    return F.json_object_keys(value).isNotNull() & wrapped("[", "]") & wrapped('{"v":', "}")
+    inside = F.concat(F.lit("["), value, F.lit(f',{{"ts":"{_MARK}"}}]'))
+    return F.from_json(inside, T.ArrayType(schema), STRICT_JSON)
+
+
+def parsed_log(parsed: Column) -> Column:
+    return F.get(parsed, F.lit(0))
+
+
+def is_json_object(parsed: Column) -> Column:
+    """True when the parsed text is one well-formed JSON object (not an array,
+    scalar, ``null``, blank or truncated text)."""
+    marked = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["ts"] == _MARK)
+    return F.coalesce(marked, F.lit(False)) & parsed_log(parsed).isNotNull()
 
 
 def route(is_object: Column, parsed_start: Column) -> Column:
@@ -56,16 +73,6 @@ def event_time_ms(text: Column) -> Column:
     return F.when(ts.between(MIN_TS_MS, MAX_TS_MS), ts)
 
 
-def parse_route(value: Column) -> Column:
-    """Parse a raw line for routing: common fields, raw ``start``, raw ``ts``."""
-    return F.from_json(value, schemas.ROUTE_JSON)
-
-
-def parse_start_log(value: Column) -> Column:
-    """Parse a start-up log: common fields, ``start`` as an object, raw ``ts``."""
-    return F.from_json(value, schemas.START_LOG_JSON)
-
-
 def reject_reason(is_object: Column, parsed: Column) -> Column:
     """First failing check of a start-up log, or null when it is valid.
 

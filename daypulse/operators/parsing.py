@@ -11,17 +11,31 @@ from daypulse.operators.computed import with_columns_once
 
 _P = "_log"
 _OBJ = "_is_object"
+_PARSED = "_parsed"
 
 
 def with_parsed(logs: DataFrame, value_col: str = "value", schema=schemas.START_LOG_JSON) -> DataFrame:
-    """Add ``_is_object`` and the parsed log ``_log``, each computed once.
+    """Add ``_is_object`` and the parsed log ``_log`` from one parse.
 
-    Both come out of a one-element ``inline``: filters on them stay above
+    The parse comes out of a one-element ``inline``: filters on it stay above
     it, so Catalyst cannot push a filter below the parse and copy the JSON
     parse into the filter condition once for every use.
     """
-    value = F.col(value_col)
-    return with_columns_once(logs, {_OBJ: jsonlog.is_json_object(value), _P: F.from_json(value, schema)})
+    parsed = with_columns_once(logs, {_PARSED: jsonlog.strict_parse(F.col(value_col), schema)})
+    return parsed.select(*logs.columns, jsonlog.is_json_object(F.col(_PARSED)).alias(_OBJ), jsonlog.parsed_log(F.col(_PARSED)).alias(_P))
+
+
+def with_parsed_events(logs: DataFrame) -> DataFrame:
+    """``with_parsed`` for event logs, whose lists and page stay variants: one odd element leaves the others as they are."""
+    # Otherwise a member named twice would make the whole list unreadable.
+    logs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return with_parsed(logs, schema=schemas.EVENT_LOG_JSON)
+
+
+def elements(listed: Column, *fields: str) -> Column:
+    """The elements of a log's list with their ``fields`` as text; none if it is no list."""
+    as_text = lambda e: F.struct(*(F.try_variant_get(e, f"$.{field}", "string").alias(field) for field in fields))
+    return F.transform(F.coalesce(F.try_variant_get(listed, "$", "array<variant>"), F.array().cast("array<variant>")), as_text)
 
 
 def with_reject_reason(logs: DataFrame, value_col: str = "value",
@@ -30,7 +44,11 @@ def with_reject_reason(logs: DataFrame, value_col: str = "value",
 
     One JSON parse per row; the same parsed struct feeds every later column.
     """
-    parsed = with_parsed(logs, value_col, schema)
+    return with_reason(with_parsed(logs, value_col, schema))
+
+
+def with_reason(parsed: DataFrame) -> DataFrame:
+    """Add the first failing check to a frame made by ``with_parsed``."""
     return parsed.withColumn("reason", jsonlog.reject_reason(F.col(_OBJ), F.col(_P)))
 
 

@@ -69,22 +69,18 @@ def event_items(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     Valid and invalid records are written in the same pass: items to ``checked/rejected=false``, and
     records that fail a check, with the reason, to ``checked/rejected=true``.
     """
-    checked = parsing.with_reject_reason(start_records(spark, tables_dir, EVENT_TOPIC), schema=schemas.ROUTE_JSON)
+    checked = parsing.with_reason(parsing.with_parsed_events(start_records(spark, tables_dir, EVENT_TOPIC)))
     log = F.col("_log")
-    # Typed per element, so that one odd element leaves the others as they are.
-    whole = F.try_parse_json("value")
 
     def listed(member: str, kind: str, type_field: str):
-        text = lambda element, field: F.try_variant_get(element, f"$.{field}", "string")
-        rows = F.transform(F.try_variant_get(whole, f"$.{member}", "array<variant>"), lambda e, i: F.struct(
-            F.lit(kind).alias("kind"), (i + 1).alias("pos"), text(e, type_field).alias("type"), text(e, "item").alias("item")))
-        return F.coalesce(rows, F.array().cast("array<struct<kind:string,pos:int,type:string,item:string>>"))
+        return F.transform(parsing.elements(log[member], type_field, "item"), lambda e, i: F.struct(
+            F.lit(kind).alias("kind"), (i + 1).alias("pos"), e[type_field].alias("type"), e["item"].alias("item")))
 
     no_item = F.array(F.lit(None).cast("struct<kind:string,pos:int,type:string,item:string>"))
     items = F.when(F.col("reason").isNull(), F.concat(listed("displays", "display", "display_type"), listed("actions", "action", "action_id")))
     rows = checked.select(
         *TOPIC_KEYS, "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), log["common"]["mid"].alias("mid"),
-        F.try_variant_get(whole, "$.page.page_id", "string").alias("page_id"), jsonlog.event_time_ms(log["ts"]).alias("ts"),
+        F.try_variant_get(log["page"], "$.page_id", "string").alias("page_id"), jsonlog.event_time_ms(log["ts"]).alias("ts"),
         F.explode(F.coalesce(items, no_item)).alias("i"))
     out = f"{out_dir or run_dir(spark, 'event-items')}/checked"
     rows = rows.select(*TOPIC_KEYS, "i.kind", "i.pos", "mid", "page_id", "i.type", "i.item", "ts", "reason", "value",

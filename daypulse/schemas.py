@@ -58,6 +58,8 @@ START_JSON = _struct(*[(f, S) for f in START_FIELDS])
 ROUTE_JSON = _struct(("common", COMMON_JSON), ("start", S), ("ts", S))
 # Parsing a start-up record reads `start` as an object.
 START_LOG_JSON = _struct(("common", COMMON_JSON), ("start", START_JSON), ("ts", S))
+# Event logs list what they displayed and what was done; elements can be of any kind.
+EVENT_LOG_JSON = T.StructType([*ROUTE_JSON.fields, *(T.StructField(f, T.VariantType()) for f in ("displays", "actions", "page"))])
 
 TABLES = {
     "log_lines": LOG_LINES,

@@ -8,8 +8,10 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from daypulse import schemas
 from daypulse.functions import jsonlog
-from daypulse.plans import collect, dau
+from daypulse.operators import parsing
+from daypulse.plans import collect, dau, device_events
 from tests.helpers import topic_rows, write_table
 
 UTC = dt.timezone.utc
@@ -212,10 +214,24 @@ def test_parse_sends_invalid_records_to_rejects(spark, tmp_dir):
 
 def test_only_strict_json_objects_pass(spark):
     # Deliberately malformed logs, made up for the test.
-    bad = ['{"start":{}} junk', "{'start':{}}", '{"start":"a\tb"}', '{"a":1},{"b":2}', '{"a":1}]', "[1]", "null", "", " "]
-    rows = spark.createDataFrame([(v,) for v in [*bad, ' {"start":{}} ', "{}", '{"a":"\\u00e9"}']], "value string")
-    got = [r[0] for r in rows.select(jsonlog.is_json_object(F.col("value"))).collect()]
-    assert got == [False] * len(bad) + [True] * 3
+    bad = ['{"start":{}} junk', "{'start':{}}", '{"start":"a\tb"}', '{"a":1},{"b":2}', '{"a":1}]', '{},{"ts":"x"}]', "{}}", "[{}", "[1]", "1", "null", "", " ",
+           '{"a":1', '{"a":"x', '{"a":[1', '{"a":{"b":1}', "{a:1}", '{"a":1,}', '{"a":01}', '{"a":NaN}', '{"a":"\\x"}', "{}/*note*/", None]
+    good = [' {"start":{}} ', "{}", '{"a":"\\u00e9"}', '{"a":1,"a":2}', '{"a":' + "[" * 1100 + "]" * 1100 + "}", '{"a":' + "9" * 1100 + "}",
+            '{"a":"' + "long " * 4_200_000 + '"}']
+    rows = spark.createDataFrame([(v,) for v in bad + good], "value string")
+    for schema in (schemas.ROUTE_JSON, schemas.START_LOG_JSON):
+        got = [r[0] for r in parsing.with_parsed(rows, schema=schema).select("_is_object").collect()]
+        assert got == [False] * len(bad) + [True] * len(good)
+
+
+def test_event_items_of_unusual_logs(spark, tmp_dir):
+    # Made-up event logs: odd list elements, a member named twice, a very long text.
+    common = '"common":{"mid":"m"},"ts":1'
+    values = ['{%s,"displays":[5,{"item":"a","item":"b"},null,"x",{"item":7}],"actions":"none","page":"home"}' % common,
+              '{%s,"displays":[{"item":"c","note":"%s"}]}' % (common, "long " * 4_200_000)]
+    write_table(spark, tmp_dir, "topic_records", topic_rows(values, topic="app_event"))
+    got = sorted((r["offset"], r["pos"], r["item"]) for r in device_events.event_items(spark, tmp_dir, f"{tmp_dir}/out").collect())
+    assert got == [(0, 1, None), (0, 2, "b"), (0, 3, None), (0, 4, None), (0, 5, "7"), (1, 1, "c")]
 
 
 def test_event_times_are_whole_numbers_of_any_year(spark):
