@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from daypulse import schemas
 from daypulse.functions import jsonlog, timecols
 from daypulse.operators.parsing import _OBJ, _P, device_columns, with_parsed
-from daypulse.operators.upsert import path_exists
+from daypulse.operators.files import path_exists
 
 ARCHIVE_COLUMNS = ["line_id", "received_at", "value", "ingest_dt"]
 

@@ -1,21 +1,18 @@
 """Keyed upserts into Parquet stores: a put replaces a document whole.
 
 Parquet has no MERGE, so a merge rewrites only the partitions a batch
-touches: surviving stored rows (anti join on the key) plus the new rows,
-staged in the shared folder and swapped in with dynamic partition
-overwrite. A lock file admits one writer at a time.
+touches: surviving stored rows (anti join on the key) plus the new rows. All
+of them change at once (see ``partitioned_table``). A lock file admits one writer at a time.
 """
 
 from __future__ import annotations
 
-import contextlib
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daypulse.session import shared_dir
+from daypulse.operators import files
+from daypulse.operators.partitioned_table import PartitionedTable
 
 
 def last_per_key(changes: DataFrame, key: list[str], order: list[str],
@@ -39,82 +36,21 @@ def clustered(rows: DataFrame, partition_col: str) -> DataFrame:
     return rows.hint("rebalance", partition_col)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
-
-
-@contextlib.contextmanager
-def writer_lock(spark: SparkSession, store_dir: str, owner: str = ""):
-    """Hold ``<store>._lock`` while writing; a second writer fails fast.
-
-    The lock names its ``owner``. A stream that was killed while it wrote takes its
-    own lock back when it restarts; a lock without an owner is never taken over.
-    """
-    p, fs = _fs(spark, store_dir.rstrip("/") + "._lock")
-    if not fs.createNewFile(p) and not (owner and _lock_owner(p, fs) == owner):
-        raise RuntimeError(f"another writer holds {store_dir}")
-    try:
-        named = fs.create(p, True)
-        named.writeUTF(owner)
-        named.close()
-        yield
-    finally:
-        fs.delete(p, False)
-
-
-def _lock_owner(p, fs) -> str:
-    if fs.getFileStatus(p).getLen() == 0:
-        return ""  # its writer was killed before it could sign
-    lock = fs.open(p)
-    try:
-        return lock.readUTF()
-    finally:
-        lock.close()
-
-
 def replace_partitions(spark: SparkSession, new_rows: DataFrame, store_dir: str,
                        partition_col: str, key: list[str], schema, owner: str = "") -> None:
     """Merge ``new_rows`` into a partitioned store, replacing rows by ``key``.
 
-    Only partitions holding new rows are read and rewritten; other
-    partitions are untouched. The merged partitions are first written to a
-    staging table (cutting the lineage to the store being overwritten), then
-    moved in by Spark's dynamic partition overwrite.
+    Only partitions holding new rows are read and rewritten. Readers see
+    the store as it was until all of them are in place.
     """
-    new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    columns = [f.name for f in schema.fields]
+    new_rows = new_rows.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if not new_rows.isEmpty():
-            with writer_lock(spark, store_dir, owner):
-                _merge_into(spark, new_rows, store_dir, partition_col, key, schema)
+        touched = [r[0] for r in new_rows.select(partition_col).distinct().collect()]
+        if touched:
+            with files.writer_lock(spark, store_dir, owner):
+                store = PartitionedTable(spark, store_dir, schema, partition_col)
+                kept = store.read(touched).join(new_rows.select(*key), key, "left_anti").select(*columns)
+                store.replace(kept.unionByName(new_rows))
     finally:
         new_rows.unpersist()
-
-
-def _merge_into(spark: SparkSession, new_rows: DataFrame, store_dir: str,
-                partition_col: str, key: list[str], schema) -> None:
-    columns = [f.name for f in schema.fields]
-    merged = new_rows.select(*columns)
-    if path_exists(spark, store_dir):
-        touched = [r[0] for r in new_rows.select(partition_col).distinct().collect()]
-        old = spark.read.schema(schema).parquet(store_dir).where(F.col(partition_col).isin(touched))
-        merged = old.join(new_rows.select(*key), key, "left_anti").select(*columns).unionByName(merged)
-    swap_partitions(spark, merged, store_dir, partition_col, schema)
-
-
-def swap_partitions(spark: SparkSession, rows: DataFrame, store_dir: str, partition_col: str, schema) -> None:
-    """Put ``rows`` in place of the partitions they belong to; the caller holds the store's lock."""
-    columns = [f.name for f in schema.fields]
-    staging = f"{shared_dir(spark)}/staging-{uuid.uuid4().hex[:12]}"
-    clustered(rows.select(*columns), partition_col).write.partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging).select(*columns)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(partition_col).parquet(store_dir))
-    p, fs = _fs(spark, staging)
-    fs.delete(p, True)

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daypulse.operators import upsert
+from daypulse.operators import files
 
 
 def newest(spark: SparkSession, store_dir: str) -> int:
     """Number of the newest finished version; 0 when there is none."""
-    path, fs = upsert._fs(spark, store_dir)
+    path, fs = files.file_system(spark, store_dir)
     if not fs.exists(path):
         return 0
     numbers = [int(f.getPath().getName()) for f in fs.listStatus(path) if f.getPath().getName().isdigit()]
-    return max((n for n in numbers if upsert.path_exists(spark, f"{store_dir}/{n}/_SUCCESS")), default=0)
+    return max((n for n in numbers if files.path_exists(spark, f"{store_dir}/{n}/_SUCCESS")), default=0)
 
 
 def read_newest(spark: SparkSession, store_dir: str, schema) -> DataFrame | None:
@@ -30,6 +30,6 @@ def read_newest(spark: SparkSession, store_dir: str, schema) -> DataFrame | None
 
 def write_next(spark: SparkSession, rows: DataFrame, store_dir: str, partition_col: str) -> None:
     """Write ``rows`` as the next version; what a crashed writer left of it is written over."""
-    with upsert.writer_lock(spark, store_dir):
+    with files.writer_lock(spark, store_dir):
         target = f"{store_dir}/{newest(spark, store_dir) + 1}"
         rows.write.mode("overwrite").partitionBy(partition_col).parquet(target)

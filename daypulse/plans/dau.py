@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from daypulse import schemas
 from daypulse.functions import jsonlog, timecols
 from daypulse.operators import aggregates, dedup, parsing, routing, upsert
+from daypulse.operators.partitioned_table import PartitionedTable
 from daypulse.session import run_dir, shared_dir
 from daypulse.sources.tables import read_table
 
@@ -127,22 +128,24 @@ def dau_incremental(spark: SparkSession, tables_dir: str, out_dir: str | None =
     and returned. Re-running the same batch appends nothing.
     """
     out = out_dir or run_dir(spark, "dau-incremental")
-    history_dir = f"{out}/history"
-    if not upsert.path_exists(spark, history_dir):
-        stored = read_table(spark, tables_dir, "dau_docs").select(*schemas.DAU_FIELDS)
-        stored.write.partitionBy("dt").parquet(history_dir)
-    return append_new_devices(spark, first_visits(start_records(spark, tables_dir)), history_dir)
+    history = device_days_table(spark, f"{out}/history")
+    if not history.newest():
+        history.append(read_table(spark, tables_dir, "dau_docs").select(*schemas.DAU_FIELDS), name="stored")
+    return append_new_devices(spark, first_visits(start_records(spark, tables_dir)), f"{out}/history")
+
+
+def device_days_table(spark: SparkSession, table_dir: str, owner: str = "") -> PartitionedTable:
+    """The table of device-days in ``table_dir``, which may not exist yet."""
+    return PartitionedTable(spark, table_dir, schemas.DAU_ROW, "dt", owner)
 
 
 def append_new_devices(spark: SparkSession, batch_firsts: DataFrame, history_dir: str) -> DataFrame:
     """Append the batch rows whose (dt, mid) the history lacks; return them."""
     shared_dir(spark)
     batch_firsts = batch_firsts.checkpoint(eager=True)
-    days = dedup.batch_days(batch_firsts)
-    history = (spark.read.schema(schemas.DAU_ROW).parquet(history_dir) if upsert.path_exists(spark, history_dir)
-               else spark.createDataFrame([], schemas.DAU_ROW))
-    new = dedup.new_against_history(batch_firsts, history, days).checkpoint(eager=True)
-    by_day_files(new).write.mode("append").partitionBy("dt").parquet(history_dir)
+    history = device_days_table(spark, history_dir)
+    new = dedup.new_against_history(batch_firsts, history.read(dedup.batch_days(batch_firsts))).checkpoint(eager=True)
+    history.append(new)
     return new
 
 
@@ -155,12 +158,12 @@ def dau_store_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out = out_dir or run_dir(spark, "dau-store")
     store = f"{out}/store"
-    if not upsert.path_exists(spark, store):
-        stored = read_table(spark, tables_dir, "dau_docs").dropDuplicates(["index_day", "doc_id"])
-        stored.write.partitionBy("index_day").parquet(store)
+    table = PartitionedTable(spark, store, schemas.DAU_DOCS, "index_day")
+    if not table.newest():
+        table.append(read_table(spark, tables_dir, "dau_docs").dropDuplicates(["index_day", "doc_id"]), name="stored")
     new_rows = first_visits(start_records(spark, tables_dir)).withColumn("index_day", F.col("dt"))
     upsert.replace_partitions(spark, new_rows, store, "index_day", ["index_day", "doc_id"], schemas.DAU_DOCS)
-    return spark.read.schema(schemas.DAU_DOCS).parquet(store).select(*[f.name for f in schemas.DAU_DOCS.fields])
+    return table.read().select(*[f.name for f in schemas.DAU_DOCS.fields])
 
 
 # ---- raw lines ----

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypulse import schemas
-from daypulse.operators import offsets, upsert
+from daypulse.operators import files, offsets
 from daypulse.plans import dau
 from daypulse.session import run_dir
 from daypulse.sources.tables import read_table
@@ -78,7 +78,7 @@ def position_commit(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_T
 def saved_version(spark: SparkSession, out_dir: str) -> int:
     """Number of the newest finished positions table under ``out_dir``; 0 if there is none."""
     version = 0
-    while upsert.path_exists(spark, f"{out_dir}/positions/{version + 1}/_SUCCESS"):
+    while files.path_exists(spark, f"{out_dir}/positions/{version + 1}/_SUCCESS"):
         version += 1
     return version
 

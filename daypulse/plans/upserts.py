@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daypulse.operators import upsert
+from daypulse.operators import files, upsert
+from daypulse.operators.partitioned_table import PartitionedTable
 from daypulse.session import run_dir
 from daypulse.sources.tables import read_table
 
@@ -44,7 +45,7 @@ def merge_changes(spark: SparkSession, changes: DataFrame, store_dir: str, bucke
     try:
         if not latest.isEmpty():
             # Versions are compared under the lock, so that no other writer changes them in between.
-            with upsert.writer_lock(spark, store_dir, owner):
+            with files.writer_lock(spark, store_dir, owner):
                 _check_buckets(spark, store_dir, buckets)
                 _merge_latest(spark, latest, store_dir, buckets)
     finally:
@@ -53,7 +54,7 @@ def merge_changes(spark: SparkSession, changes: DataFrame, store_dir: str, bucke
 
 def _check_buckets(spark: SparkSession, store_dir: str, buckets: int) -> None:
     record = store_dir.rstrip("/") + "._buckets"
-    if not upsert.path_exists(spark, f"{record}/_SUCCESS"):
+    if not files.path_exists(spark, f"{record}/_SUCCESS"):
         spark.range(1).select(F.lit(str(buckets))).write.mode("overwrite").text(record)
     written = int(spark.read.text(record).first()[0])
     if written != buckets:
@@ -61,17 +62,14 @@ def _check_buckets(spark: SparkSession, store_dir: str, buckets: int) -> None:
 
 
 def _merge_latest(spark: SparkSession, latest: DataFrame, store_dir: str, buckets: int) -> None:
-    if upsert.path_exists(spark, store_dir):
-        touched = [r[0] for r in latest.select("bucket").distinct().collect()]
-        stored = spark.read.schema(STORE_SCHEMA).parquet(store_dir).where(F.col("bucket").isin(touched))
-        # The newer of stored and incoming version wins per id.
-        latest = with_bucket(upsert.last_per_key(stored.unionByName(latest).drop("bucket"), ["id"], VERSION, VALUES),
-                             buckets)
-    upsert.swap_partitions(spark, latest, store_dir, "bucket", STORE_SCHEMA)
+    store = PartitionedTable(spark, store_dir, STORE_SCHEMA, "bucket")
+    stored = store.read([r[0] for r in latest.select("bucket").distinct().collect()])
+    # The newer of stored and incoming version wins per id.
+    store.replace(with_bucket(upsert.last_per_key(stored.unionByName(latest).drop("bucket"), ["id"], VERSION, VALUES), buckets))
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(store_dir).select("id", "ip", "method")
+    return PartitionedTable(spark, store_dir, STORE_SCHEMA, "bucket").read().select("id", "ip", "method")
 
 
 def keyed_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daypulse import schemas
-from daypulse.operators import dedup, offsets, parsing, upsert
-from daypulse.plans.dau import TOPIC_KEYS, TOPIC_ORDER, by_day_files
+from daypulse.operators import dedup, files, offsets, parsing
+from daypulse.operators.partitioned_table import PartitionedTable
+from daypulse.plans.dau import TOPIC_KEYS, TOPIC_ORDER, device_days_table
 from daypulse.session import shared_dir
 
 METRICS_SCHEMA = "records bigint, valid bigint, kept bigint, written bigint"
@@ -40,6 +41,7 @@ class DauStreamWriter:
         self.rejects = f"{out_dir}/rejects"
         self.metrics = f"{out_dir}/metrics"
         self.positions = f"{out_dir}/positions"
+        self._device_days: PartitionedTable | None = None
 
     def stream_id(self, spark: SparkSession) -> str:
         """The id that the stream keeps in its checkpoint for life."""
@@ -47,12 +49,18 @@ class DauStreamWriter:
             return "none"
         return json.loads(spark.read.text(f"{self.checkpoint}/metadata").first()[0])["id"]
 
+    def device_days(self, spark: SparkSession) -> PartitionedTable:
+        """The stored table; one object for life, as it removes the files that it replaced."""
+        if self._device_days is None:
+            self._device_days = device_days_table(spark, self.table, self.checkpoint or "")
+        return self._device_days
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         shared_dir(spark)
         part = f"stream={self.stream_id(spark)}/batch_id={batch_id}"
         done = f"{self.metrics}/{part}"
-        if upsert.path_exists(spark, done):
+        if files.path_exists(spark, done):
             return  # every write of this batch finished before; metrics come last
         checked = parsing.with_reject_reason(batch)
         slim = checked.select("topic", *TOPIC_KEYS, "reason",
@@ -63,14 +71,10 @@ class DauStreamWriter:
                 .write.mode("overwrite").parquet(f"{self.rejects}/{part}")
             firsts = dedup.first_visits(slim.where(F.col("reason").isNull()), TOPIC_ORDER) \
                 .persist(StorageLevel.MEMORY_AND_DISK)
-            days = dedup.batch_days(firsts)
-            if upsert.path_exists(spark, self.table):
-                stored = spark.read.schema(schemas.DAU_ROW).parquet(self.table)
-                # Fixed before the append, so later reads of `new` never see it.
-                new = dedup.new_against_history(firsts, stored, days).checkpoint(eager=True)
-            else:
-                new = firsts
-            by_day_files(new).write.mode("append").partitionBy("dt").parquet(self.table)
+            table = self.device_days(spark)
+            # Fixed before the append, so later reads of `new` never see it.
+            new = dedup.new_against_history(firsts, table.read(dedup.batch_days(firsts))).checkpoint(eager=True)
+            table.append(new, name=part.replace("/", "-"))
             # The consumed range of each partition, saved with this batch's writes.
             offsets.offset_ranges(slim).write.mode("overwrite").parquet(f"{self.positions}/{part}")
             records, valid = slim.agg(F.count("*"), F.count(F.when(F.col("reason").isNull(), 1))).first()
@@ -94,7 +98,7 @@ def start_dau_stream(records: DataFrame, out_dir: str, checkpoint_dir: str,
 
 
 def read_dau(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.DAU_ROW).parquet(f"{out_dir}/dau").select(*schemas.DAU_FIELDS)
+    return device_days_table(spark, f"{out_dir}/dau").read().select(*schemas.DAU_FIELDS)
 
 
 def read_metrics(spark: SparkSession, out_dir: str) -> DataFrame:

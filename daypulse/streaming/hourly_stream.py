@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daypulse import schemas
 from daypulse.operators import upsert
+from daypulse.operators.partitioned_table import PartitionedTable
 
 HOURLY = T.StructType([T.StructField("dt", T.StringType()), T.StructField("hr", T.StringType()),
                        T.StructField("devices", T.LongType())])
@@ -23,7 +24,8 @@ HOURLY = T.StructType([T.StructField("dt", T.StringType()), T.StructField("hr",
 
 def start_hourly_stream(spark: SparkSession, table_dir: str, hourly_dir: str, checkpoint_dir: str,
                         trigger: str = "5 seconds") -> StreamingQuery:
-    rows = spark.readStream.schema(schemas.DAU_ROW).parquet(table_dir)
+    # Appended rows only: files that a compaction wrote hold the same rows again.
+    rows = spark.readStream.schema(schemas.DAU_ROW).parquet(f"{table_dir}/rows/*/in_partition=*")
     counts = rows.groupBy("dt", "hr").agg(F.count("*").alias("devices"))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
@@ -37,4 +39,4 @@ def start_hourly_stream(spark: SparkSession, table_dir: str, hourly_dir: str, ch
 
 
 def read_hourly(spark: SparkSession, hourly_dir: str) -> DataFrame:
-    return spark.read.schema(HOURLY).parquet(hourly_dir).select("dt", "hr", "devices")
+    return PartitionedTable(spark, hourly_dir, HOURLY, "dt").read().select("dt", "hr", "devices")

@@ -2,7 +2,8 @@
 
 import pytest
 
-from daypulse.operators import upsert, versions
+from daypulse.operators import files, upsert, versions
+from daypulse.operators.partitioned_table import PartitionedTable
 from daypulse.plans import dau, offsets, search, store_care, upserts
 from tests.conftest import rows_of
 from tests.helpers import start_log, topic_rows, write_table
@@ -130,7 +131,7 @@ def test_offsets_resume_and_commit(spark, tmp_dir):
     assert resumed == {0: (3, 5, 2), 2: (0, 1, 1)}
     committed = {(r["topic"], r["group_id"], r["partition"]): r["next_offset"]
                  for r in offsets.position_commit(spark, tmp_dir, "app_start", "g", f"{tmp_dir}/pos").collect()}
-    assert dau.read_dau_table(spark, f"{tmp_dir}/pos/dau").count() == 0
+    assert dau.device_days_table(spark, f"{tmp_dir}/pos/dau").read().count() == 0
     assert committed == {("app_start", "g", 0): 5, ("app_start", "g", 1): 2, ("app_start", "g", 2): 1,
                          ("app_event", "g", 0): 9, ("app_start", "other", 0): 1}
     ranges = {r["partition"]: (r["from_offset"], r["until_offset"]) for r in offsets.offset_ranges(spark, tmp_dir).collect()}
@@ -147,7 +148,7 @@ def test_partition_replace_works_for_any_keyed_schema(spark, tmp_dir):
     upsert.replace_partitions(spark, first, store, "part", ["part", "name"], schema)
     second = spark.createDataFrame([("a", 9, "x"), ("d", 4, "x")], schema)
     upsert.replace_partitions(spark, second, store, "part", ["part", "name"], schema)
-    got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(store).select("name", "score", "part").collect())
+    got = sorted(tuple(r) for r in PartitionedTable(spark, store, schema, "part").read().select("name", "score", "part").collect())
     assert got == [("a", 9, "x"), ("b", 2, "x"), ("c", 3, "y"), ("d", 4, "x")]
 
 
@@ -166,7 +167,7 @@ def test_keyed_store_refuses_a_different_bucket_count(spark, tmp_dir):
 def test_only_its_own_stream_takes_a_leftover_lock_back(spark, tmp_dir):
     changes = spark.createDataFrame([("k", "ip", "get", 1, 0)], "id string, ip string, method string, batch_id bigint, pos bigint")
     store = f"{tmp_dir}/store"
-    killed = upsert.writer_lock(spark, store, "stream-a")
+    killed = files.writer_lock(spark, store, "stream-a")
     killed.__enter__()
     for owner in ("", "stream-b"):
         with pytest.raises(RuntimeError):
@@ -183,7 +184,7 @@ def test_each_commit_starts_where_the_last_one_ended(spark, tmp_dir):
         write_table(spark, tmp_dir, "topic_records", topic_rows(values[:upto]))
         saved = offsets.position_commit(spark, tmp_dir, out_dir=f"{tmp_dir}/out").collect()
         assert sorted(tuple(r) for r in saved) == [("app_event", "other", 1, 5), ("app_start", "daily_devices", 0, upto)]
-    stored = spark.read.parquet(f"{tmp_dir}/out/dau").collect()
+    stored = dau.device_days_table(spark, f"{tmp_dir}/out/dau").read().collect()
     assert sorted(r["mid"] for r in stored) == ["a", "b", "c"]
 
 
