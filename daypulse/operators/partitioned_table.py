@@ -88,6 +88,14 @@ class PartitionedTable:
         new = self._write(rows, f"compacted/{uuid.uuid4().hex}")
         self._change(new, old=scattered)
 
+    def drop(self, values: list) -> None:
+        """Take partitions out of the table."""
+        with files.writer_lock(self.spark, self.folder, self.owner, patience=600):
+            gone = {NO_VALUE if v in (None, "") else str(v) for v in values}
+            listed = self.listing()
+            if gone & set(listed):
+                self._switch({key: paths for key, paths in listed.items() if key not in gone})
+
     def _write(self, rows: DataFrame, name: str) -> dict[str, list[str]]:
         path, fs = files.file_system(self.spark, f"{self.folder}/{name}")
         if not files.path_exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):

@@ -76,3 +76,8 @@ LINE_ROUTES_SQL = f"""
 SELECT line_id, strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS ingest_dt, {_ROUTE_SQL} AS route
 FROM (SELECT *, {_JSON_OR_NULL} AS j FROM log_lines)
 """
+
+PUBLISHED_MESSAGES_SQL = f"""
+SELECT CASE route WHEN 'start' THEN 'app_start' ELSE 'app_event' END AS topic, value
+FROM (SELECT value, {_ROUTE_SQL} AS route FROM (SELECT *, {_JSON_OR_NULL} AS j FROM log_lines)) WHERE route <> 'rejected'
+"""

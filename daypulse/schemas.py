@@ -15,6 +15,9 @@ LOG_LINES = _struct(("line_id", L), ("received_at", T.TimestampType()), ("value"
 # Records of the start-up and event topics.
 TOPIC_RECORDS = _struct(("topic", S), ("partition", I), ("offset", L), ("value", S))
 
+# The same with the time at which the topic received each record.
+TIMED_RECORDS = T.StructType([*TOPIC_RECORDS.fields[:3], T.StructField("arrived_at", T.TimestampType()), *TOPIC_RECORDS.fields[3:]])
+
 # Saved consumer positions: the next offset to read, inclusive.
 READ_POSITIONS = _struct(("topic", S), ("group_id", S), ("partition", I), ("next_offset", L))
 
@@ -64,6 +67,7 @@ EVENT_LOG_JSON = T.StructType([*ROUTE_JSON.fields, *(T.StructField(f, T.VariantT
 TABLES = {
     "log_lines": LOG_LINES,
     "topic_records": TOPIC_RECORDS,
+    "timed_records": TIMED_RECORDS,
     "read_positions": READ_POSITIONS,
     "dau_docs": DAU_DOCS,
     "movie_docs": MOVIE_DOCS,

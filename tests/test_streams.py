@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 import os
-import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +10,7 @@ import pyarrow.parquet as pq
 from daypulse import schemas
 from daypulse.plans import dau
 from daypulse.sources import streams
-from daypulse.streaming import collect_stream, dau_stream, hourly_stream, state_expiry, upsert_stream, watermark_dedup
+from daypulse.streaming import collect_stream, dau_stream, day_closing, hourly_stream, upsert_stream, watermark_dedup
 from daypulse.plans import upserts
 from tests.helpers import start_log, topic_rows, write_table
 
@@ -110,19 +109,16 @@ def test_rows_ahead_of_time_are_held_and_close_no_day(spark, tmp_dir):
     assert [r["mid"] for r in watermark_dedup.read_days(spark, out, held=True).collect()] == ["far"]
 
 
-def test_state_expires_after_idle_time(spark, tmp_dir):
-    landing, out = f"{tmp_dir}/landing", f"{tmp_dir}/out"
-    os.makedirs(landing)
-    for i in range(2):
-        _land(landing, i, [("a", 1, "10:00")], i)
-        records = streams.topic_file_stream(spark, landing, max_files_per_trigger=1)
-        state_expiry.start_expiry_stream(records, out, f"{out}/_ck", "available_now", idle_ms=1000).awaitTermination()
-        time.sleep(3)
-    _land(landing, 2, [("a", 1, "11:00")], 2)
-    records = streams.topic_file_stream(spark, landing, max_files_per_trigger=1)
-    state_expiry.start_expiry_stream(records, out, f"{out}/_ck", "available_now", idle_ms=10**9).awaitTermination()
-    emitted = spark.read.parquet(f"{out}/dau").count()
-    assert emitted == 2
+def test_a_day_is_forgotten_as_a_whole_after_idle_time(spark, tmp_dir):
+    at = lambda hour: dt.datetime(2020, 4, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=hour)
+    closer = day_closing.DayCloser(f"{tmp_dir}/out", f"{tmp_dir}/ck")
+    # Device a is idle for 30 hours while b keeps the day alive, so it isn't counted again; after another 25 hours all are.
+    for batch_id, (hour, mids) in enumerate([(0, "ab"), (20, "b"), (30, "a"), (54, "b"), (79, "ab")]):
+        rows = [("app_start", 0, i, at(hour), start_log(mid, _ts(1, "10:00"))) for i, mid in enumerate(mids)]
+        closer(spark.createDataFrame(rows, schemas.TIMED_RECORDS), batch_id)
+    got = sorted((r["opened_at"], r["last_at"], r["devices"]) for r in day_closing.read_totals(spark, f"{tmp_dir}/out", f"{tmp_dir}/ck").collect())
+    local = lambda hour: at(hour).astimezone().replace(tzinfo=None)
+    assert got == [(local(0), local(54), 2), (local(79), local(79), 2)]
 
 
 def test_split_stream_equals_batch_dedup(spark, data_root, tmp_dir):
@@ -200,17 +196,6 @@ def test_stream_starts_from_saved_positions(spark, data_root, tmp_dir):
     assert sum(m["records"] for m in metrics) == sum(r["records"] for r in resumed)
 
 
-def test_expiry_stream_keeps_first_row_of_a_hot_device(spark, tmp_dir):
-    landing, out = f"{tmp_dir}/landing", f"{tmp_dir}/out"
-    os.makedirs(landing)
-    hot = [("hot", 1, f"{h:02d}:00") for h in range(23, -1, -1)] * 20 + [("cold", 1, "05:00")]
-    _land(landing, 0, hot, 0)
-    records = streams.topic_file_stream(spark, landing)
-    state_expiry.start_expiry_stream(records, out, f"{out}/_ck", "available_now").awaitTermination()
-    rows = {r["mid"]: r["hr"] for r in spark.read.parquet(f"{out}/dau").collect()}
-    assert rows == {"hot": "00", "cold": "05"}
-
-
 def test_stream_positions_follow_completed_batches(spark, data_root, tmp_dir):
     from daypulse.plans import offsets as offset_plans
 
