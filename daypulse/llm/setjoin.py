@@ -41,7 +41,7 @@ from daypulse.llm.staging import staged
 MOST_FOR_SUBSETS = 32
 TEXTS_AT_ONCE = 256
 # Central sets that every set of a list meets. More of them settle more of a large group at once.
-HUBS = 8
+HUBS = 4
 
 
 def spare(size, percent: int):
@@ -50,8 +50,11 @@ def spare(size, percent: int):
 
 
 def votes(size, percent: int):
-    """How many of their first shingles two linked sets share at least, when the smaller one has ``size``."""
-    return max(1, spare(size, percent))
+    """How many of their first shingles two linked sets share at least, when the smaller one has ``size``.
+
+    Any number would do. The higher it is, the more sets are ruled out by it, and the more shingles are listed.
+    """
+    return max(1, spare(size, percent) // 2)
 
 
 def first_shingles(size: int, percent: int) -> int:
@@ -59,10 +62,14 @@ def first_shingles(size: int, percent: int) -> int:
     return spare(size, percent) + votes(size, percent)
 
 
+def votes_of(size: Column, percent: int) -> Column:
+    """``votes`` of a column of sizes."""
+    return F.greatest(F.lit(1), F.floor((100 - percent) * size / 200))
+
+
 def fewest_votes(size: Column, percent: int) -> Column:
-    """The same as ``votes`` for the smallest set that one of ``size`` can be linked with."""
-    smallest = F.ceil(size * percent / 100)
-    return F.greatest(F.lit(1), F.floor((100 - percent) * smallest / 100))
+    """The same for the smallest set that one of ``size`` can be linked with."""
+    return votes_of(F.ceil(size * percent / 100), percent)
 
 
 def shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -142,8 +149,7 @@ def listed(sets: DataFrame, limit: int, percent: int) -> DataFrame:
 
     Only sets remain that share enough of their first shingles with others to be linked with a set of ``limit`` shingles or more.
     """
-    lacking = F.floor((100 - percent) * F.col("size") / 100).cast("int")
-    first = F.slice("shingles", F.lit(1), lacking + F.greatest(F.lit(1), lacking))
+    first = F.slice("shingles", F.lit(1), (F.floor((100 - percent) * F.col("size") / 100) + votes_of(F.col("size"), percent)).cast("int"))
     rows = staged(sets.where(F.col("size") >= -(-percent * limit // 100)).select("doc_id", "size", F.explode(first).alias("shingle")), "shingle-lists")
     met = rows.groupBy("shingle").agg(F.count("*").alias("met")).where("met > 1")
     rows = staged(rows.join(met, "shingle"), "shared-lists")
@@ -156,7 +162,7 @@ def list_links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that join all linked sets in ``lists``, directly or through others. ``sets`` has their ``shingles``."""
     hubs = (lists.groupBy("shingle", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS))).agg(F.max(F.struct("weight", "doc_id", "size")).alias("hub"))
                  .select("shingle", F.col("hub.doc_id").alias("hub"), F.col("hub.size").alias("hub_size")))
-    enough = F.greatest(F.lit(1), F.floor((100 - percent) * F.least("size", "hub_size") / 100))
+    enough = votes_of(F.least("size", "hub_size"), percent)
     spokes = (lists.join(hubs, "shingle").where("doc_id != hub").groupBy("doc_id", "hub")
                    .agg(F.count("*").alias("shared"), F.first("size").alias("size"), F.first("hub_size").alias("hub_size"))
                    .where(F.col("shared") >= enough).select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
