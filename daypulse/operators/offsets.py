@@ -7,6 +7,9 @@ partition-count-sized side.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +26,16 @@ def unread_records(records: DataFrame, positions: DataFrame, topic: str, group:
     """Records of ``topic`` at or after ``group``'s saved position.
 
     A partition without a saved position is read from its smallest offset;
-    positions of other groups or topics have no effect.
+    positions of other groups or topics have no effect. The positions become plain
+    conditions on the records, so the scan leaves out what was read before.
     """
     saved = (positions.where((F.col("topic") == topic) & (F.col("group_id") == group))
-                      .groupBy("partition").agg(F.max("next_offset").alias("_start")))
-    topic_rows = records.where(F.col("topic") == topic)
-    joined = topic_rows.join(saved, "partition", "left")
-    return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start")
+                      .groupBy("partition").agg(F.max("next_offset").alias("start")).where("start is not null").collect())  # one row per topic partition
+    wanted = F.col("topic") == topic
+    if saved:
+        at_or_after = reduce(or_, ((F.col("partition") == r["partition"]) & (F.col("offset") >= r["start"]) for r in saved))
+        wanted &= at_or_after | ~F.col("partition").isin([r["partition"] for r in saved])
+    return records.where(wanted)
 
 
 def committed_positions(positions: DataFrame, consumed: DataFrame, topic: str, group: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from daypulse.plans import collect, dau, reports, search
+from daypulse.plans import collect, dau, offsets, reports, search
 
 
 def _plan(df):
@@ -20,6 +20,12 @@ def test_topic_filter_and_columns_reach_the_scan(spark, data_root):
     assert "ReadSchema: struct<topic:string,value:string>" in text
 
 
+def test_saved_positions_reach_the_scan(spark, data_root):
+    text = _formatted(offsets.offset_resume(spark, f"{data_root}/sf0.001", "app_start", "daily_devices"))
+    pushed = [line for line in text.split("\n") if "PushedFilters" in line]
+    assert len(pushed) == 1 and "GreaterThanOrEqual(offset," in pushed[0] and "Join" not in text
+
+
 def test_hourly_report_reads_only_needed_columns(spark, data_root):
     text = _formatted(reports.dau_by_hour(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<mid:string,dt:string,hr:string,ts:bigint>" in text
