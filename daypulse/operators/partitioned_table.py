@@ -58,11 +58,15 @@ class PartitionedTable:
         finally:
             stream.close()
 
-    def read(self, values: list | None = None) -> DataFrame:
-        """All rows, or those of the partitions with the given ``values``; other folders aren't even opened."""
+    def read(self, values: list | None = None, without: str | None = None) -> DataFrame:
+        """All rows, or those of the partitions with the given ``values``; other folders aren't even opened.
+
+        Rows appended under the name ``without`` are left out.
+        """
         listed = self.listing()
         keys = listed if values is None else {NO_VALUE if v in (None, "") else str(v) for v in values}
-        return self._read(path for key in sorted(keys) for path in listed.get(key, ()))
+        return self._read(path for key in sorted(keys) for path in listed.get(key, ())
+                          if not path.startswith(f"rows/{without}/"))
 
     def _read(self, folders) -> DataFrame:
         paths = [f"{self.folder}/{path}" for path in folders]
@@ -70,9 +74,11 @@ class PartitionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def append(self, rows: DataFrame, name: str | None = None) -> None:
-        """Add ``rows``. Rows written before under the same ``name`` are taken as they are, so a repeated write adds nothing."""
-        self._change(self._write(rows, f"rows/{name or uuid.uuid4().hex}"), keep=True)
+    def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
+        """Add ``rows`` and return them as stored. Rows written before under the same ``name`` are taken as they are, so a repeated write adds nothing."""
+        new = self._write(rows, f"rows/{name or uuid.uuid4().hex}")
+        self._change(new, keep=True)
+        return self._read(path for paths in new.values() for path in paths)
 
     def replace(self, rows: DataFrame) -> None:
         """Put ``rows`` in place of the partitions they belong to. The caller holds the lock."""

@@ -81,16 +81,18 @@ class DauStreamWriter:
             firsts = dedup.with_doc_id(dedup.first_per_key(slim.where(F.col("reason").isNull()), dedup.DEVICE_DAY, order, dedup.PAYLOAD)) \
                 .persist(StorageLevel.MEMORY_AND_DISK)
             table = self.device_days(spark)
-            # Fixed before the append, so later reads of `new` never see it.
-            new = dedup.new_against_history(firsts, table.read(dedup.batch_days(firsts))).checkpoint(eager=True)
+            name = part.replace("/", "-")
+            # Fixed before the append, so later reads of `new` never see it. What a stopped attempt at this
+            # batch has stored is no history, so a replay keeps the same rows.
+            new = dedup.new_against_history(firsts, table.read(dedup.batch_days(firsts), without=name)).checkpoint(eager=True)
             if self.arrival(batch) and not files.path_exists(spark, f"{self.late}/{part}/_SUCCESS"):
                 # Counted before the append: a replay that finds the rows stored keeps the first count.
                 late_rows(new).write.mode("overwrite").parquet(f"{self.late}/{part}")
-            table.append(new, name=part.replace("/", "-"))
+            stored = table.append(new, name=name)
             # The consumed range of each partition, saved with this batch's writes.
             offsets.offset_ranges(slim).write.mode("overwrite").parquet(f"{self.positions}/{part}")
             records, valid = slim.agg(F.count("*"), F.count(F.when(F.col("reason").isNull(), 1))).first()
-            metrics = spark.createDataFrame([(records, valid, firsts.count(), new.count())], METRICS_SCHEMA)
+            metrics = spark.createDataFrame([(records, valid, new.count(), stored.count())], METRICS_SCHEMA)
             metrics.write.mode("overwrite").parquet(done)
             firsts.unpersist()
             if self.compact_every and (batch_id + 1) % self.compact_every == 0:

@@ -6,6 +6,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from daypulse import schemas
 from daypulse.plans import dau
@@ -74,6 +75,7 @@ def test_stream_never_drops_late_rows_across_restarts(spark, tmp_dir):
     metrics = sorted(dau_stream.read_metrics(spark, out).collect())
     assert [m["records"] for m in metrics] == [len(b) for b in BATCHES]
     assert sum(m["written"] for m in metrics) == len(rows)
+    assert all(m["kept"] == m["written"] for m in metrics)
 
 
 def test_replayed_batch_appends_nothing(spark, tmp_dir):
@@ -87,6 +89,18 @@ def test_replayed_batch_appends_nothing(spark, tmp_dir):
     assert sorted(r["written"] for r in dau_stream.read_metrics(spark, tmp_dir).collect()) == [0, 3]
 
 
+def test_batch_that_stopped_after_its_append_counts_the_same_rows_again(spark, tmp_dir, monkeypatch):
+    batch = spark.createDataFrame([("app_start", 0, i, json.dumps({"common": {"mid": m}, "ts": _ts(1, "10:00")}))
+                                   for i, m in enumerate("xyx")], schemas.TOPIC_RECORDS)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(dau_stream.offsets, "offset_ranges", lambda rows: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            dau_stream.DauStreamWriter(tmp_dir)(batch, 0)
+    dau_stream.DauStreamWriter(tmp_dir)(batch, 0)
+    assert [tuple(r) for r in dau_stream.read_metrics(spark, tmp_dir).collect()] == [(0, 3, 3, 2, 2)]
+    assert dau_stream.read_dau(spark, tmp_dir).count() == 2
+
+
 def test_watermark_closes_days_and_drops_too_late_rows(spark, tmp_dir):
     out = f"{tmp_dir}/out"
     _run_batches(spark, tmp_dir, lambda rec: watermark_dedup.start_watermark_stream(rec, out, f"{out}/_ck", "available_now"))
