@@ -50,6 +50,24 @@ def test_subsets_and_lists_each_find_all_links(spark, monkeypatch, percent):
         assert got == want
 
 
+def test_a_large_group_is_compared_by_a_few_pairs_for_each_set(spark, monkeypatch):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(160):
+        copy = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 4)):
+            copy[at] = f"own{rng.random()}"
+        texts.append(" ".join(copy))
+    compared = []
+    overlap = setjoin.overlap
+    monkeypatch.setattr(setjoin, "overlap", lambda pairs, sets: compared.append(pairs.count()) or overlap(pairs, sets))
+    monkeypatch.setattr(setjoin, "HUBS", 1)
+    got = {r["doc_id"]: r["component_id"] for r in setjoin.similar_sets(documents(spark, texts)).collect()}
+    assert got == {i: group for i, (_, group) in linked_groups(texts, 4, 85).items()}
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_boundary_has_the_least_rows():
     assert [setjoin.subset_rows(n, 85) for n in (5, 6, 7, 13)] == [0, 1, 8, 28]
 
